@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -67,3 +68,26 @@ def dataset_tag(data_dir: str) -> str:
 
     location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per Spark context.
+
+    Jobs that run Python inside tasks (Arrow-batched maps) reference package
+    functions; executors import them from a zip registered with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_adflow_shipped", False):
+        return
+    package_dir = Path(__file__).resolve().parent
+    target = os.path.join(tempfile.mkdtemp(prefix="adflow-pkg-"), "adflow.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(package_dir.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                archive.write(path, path.relative_to(package_dir.parent).as_posix())
+    sc.addPyFile(target)
+    sc._adflow_shipped = True

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from adflow.session import ship_package
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -25,6 +27,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
 
 
