@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adflow.session import compute_partitions
+
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first k rows of each group under a total order, with their rank.
@@ -100,7 +102,10 @@ def top_k_by_dot(
     n_items, rank = int(size["n"]), int(size["rank"] or 1)
     if n_items == 0:
         return spark.createDataFrame([], schema)
-    users = user_factors.select(F.col("id").cast("long").alias("id"), "features")
+    # Scoring is CPU-bound: spread users over an explicit number of partitions,
+    # which adaptive execution keeps instead of merging them by size.
+    partitions = compute_partitions(spark)
+    users = user_factors.select(F.col("id").cast("long").alias("id"), "features").repartition(partitions, "id")
     slice_items = max(1, MAX_BROADCAST_FACTOR_VALUES // rank)
     if n_items <= slice_items:
         return _score_slice(users, items, k, schema, user_col, item_col)

@@ -117,3 +117,13 @@ def build_action_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     target = output_dir or fresh_path(spark, "action_counts")
     paths = save_action_counts(all_action_counts(behavior_actions(spark, data_dir)), target)
     return read_saved_action_counts(spark, paths)
+
+
+def preview_ratings(ratings: DataFrame, item_column: str, rows: int = 10) -> DataFrame:
+    """The first ``rows`` ratings in (user_id, item) order, nulls first: a quick look at a rating table."""
+    return ratings.orderBy(F.col("user_id").asc_nulls_first(), F.col(item_column).asc_nulls_first()).limit(int(rows))
+
+
+def preview_brand_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten brand ratings in key order, the inspection step after rating brands."""
+    return preview_ratings(brand_ratings(spark, data_dir), "brand_id")

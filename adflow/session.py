@@ -91,3 +91,8 @@ def ship_package(spark: SparkSession) -> None:
                 archive.write(path, path.relative_to(package_dir.parent).as_posix())
     sc.addPyFile(target)
     sc._adflow_shipped = True
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-bound steps: at least two per core and the shuffle setting."""
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

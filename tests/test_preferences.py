@@ -27,7 +27,7 @@ def test_rating_custom_weights(spark):
     assert abs(got - 1 / 3) < 1e-12
 
 
-@pytest.mark.parametrize("name", ["category_ratings", "brand_ratings", "top_rated_categories", "top_rated_brands"])
+@pytest.mark.parametrize("name", ["category_ratings", "brand_ratings", "top_rated_categories", "top_rated_brands", "preview_brand_ratings"])
 def test_preferences_match_sql(spark, sf001, odd, name):
     for data_dir in (sf001, odd):
         df = getattr(preferences, name)(spark, data_dir)
