@@ -16,13 +16,15 @@ from adflow.functions.ratings import rating
 from adflow.operators.counts import action_counts, action_counts_by_kind
 from adflow.operators.topk import top_k_per_group
 from adflow.sources import tables
+from adflow.sources.csv import BEHAVIOR_LOG_SCHEMA
 
 BEHAVIOR_COLUMNS = ("user_id", "btag", "cate_id", "brand_id")
 
 
 def behavior_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log columns that counting needs; the scan reads only these."""
-    return tables.behavior_log(spark, data_dir).select(*BEHAVIOR_COLUMNS)
+    """The log read with its fixed five-column schema; the scan reads only the counted columns."""
+    path = tables.table_path(data_dir, tables.BEHAVIOR_LOG)
+    return spark.read.schema(BEHAVIOR_LOG_SCHEMA).parquet(path).select(*BEHAVIOR_COLUMNS)
 
 
 def ratings_from_counts(counts: DataFrame, item_column: str) -> DataFrame:
