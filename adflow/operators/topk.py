@@ -97,10 +97,11 @@ def top_k_by_dot(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    items = item_factors.select(F.col("id").cast("long").alias("id"), "features")
+    items = item_factors.select(F.col("id").cast("long").alias("id"), "features").persist()
     size = items.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("rank")).first()
     n_items, rank = int(size["n"]), int(size["rank"] or 1)
     if n_items == 0:
+        items.unpersist()
         return spark.createDataFrame([], schema)
     # Scoring is CPU-bound: spread users over an explicit number of partitions,
     # which adaptive execution keeps instead of merging them by size.
@@ -108,7 +109,9 @@ def top_k_by_dot(
     users = user_factors.select(F.col("id").cast("long").alias("id"), "features").repartition(partitions, "id")
     slice_items = max(1, MAX_BROADCAST_FACTOR_VALUES // rank)
     if n_items <= slice_items:
-        return _score_slice(users, items, k, schema, user_col, item_col)
+        scored = _score_slice(users, items, k, schema, user_col, item_col)
+        items.unpersist()
+        return scored
     n_slices = -(-n_items // slice_items)
     edges = sorted(set(items.approxQuantile("id", [i / n_slices for i in range(1, n_slices)], 0.0)))
     parts, lower = [], None
@@ -120,6 +123,7 @@ def top_k_by_dot(
             cond = cond & (F.col("id") <= F.lit(int(upper)))
         parts.append(_score_slice(users, items.where(cond), k, schema, user_col, item_col))
         lower = upper
+    items.unpersist()
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)

@@ -48,9 +48,24 @@ def scan_raw_sample(spark: SparkSession, path: str) -> DataFrame:
     return read_typed_csv(spark, path, RAW_SAMPLE_SCHEMA)
 
 
-def scan_ad_feature(spark: SparkSession, path: str) -> DataFrame:
-    """The ad file, where missing values are spelled NULL; nulls are kept, not replaced."""
-    return read_typed_csv(spark, path, AD_FEATURE_SCHEMA, null_value="NULL")
+def scan_ad_feature(spark: SparkSession, path: str, fill_missing_ids: bool = False) -> DataFrame:
+    """The ad file, where missing values are spelled NULL.
+
+    Nulls are kept by default.  With ``fill_missing_ids`` a missing category,
+    campaign, advertiser or brand becomes -1; callers must then not treat -1
+    as a real brand, for instance when building brand pools.
+    """
+    ads = read_typed_csv(spark, path, AD_FEATURE_SCHEMA, null_value="NULL")
+    return replace_missing_ids(ads, ID_COLUMNS) if fill_missing_ids else ads
+
+
+# Id columns of the ad file that may be missing.
+ID_COLUMNS = ("cate_id", "campaign_id", "customer_id", "brand_id")
+
+
+def replace_missing_ids(df: DataFrame, columns, value: int = -1) -> DataFrame:
+    """Replace null ids in ``columns`` with ``value`` (an explicit opt-in; nulls are the default)."""
+    return df.fillna(value, subset=list(columns))
 
 
 def scan_user_profile(spark: SparkSession, path: str) -> DataFrame:

@@ -77,3 +77,31 @@ def test_training_vector_matches_hand_case(spark):
     rows = ctr.encode(ctr.complete_impressions(imp, ads, users)).orderBy("time_stamp").collect()
     assert [r.split for r in rows] == ["train", "test"]
     assert rows[0].features == [0, 1, 12.5, 4, 2, 1, 3, 2, 0, 1, 0, 0, 0, 0, 0, 0, 0, 1]
+
+
+def test_string_indexers_agree_with_frequency_index(spark, odd):
+    from adflow.sources import tables
+
+    impressions = tables.raw_sample(spark, odd).select("pid", "time_stamp")
+    users = tables.user_profile(spark, odd)
+    slot_model, level_model = ctr.fit_level_indexers(impressions, users)
+    expected = {}
+    for r in ctr.index_feature_levels(spark, odd).orderBy("column_name", "level_index").collect():
+        expected.setdefault(r.column_name, []).append(r.level)
+    assert list(slot_model.stages[0].labels) == expected["pid"]
+    labels = level_model.stages[0].labelsArray
+    assert [list(x) for x in labels] == [expected["pvalue_level"], expected["new_user_class_level"]]
+    last = impressions.agg(F.max("time_stamp")).first()[0]
+    assert ctr.derived_cutoff(impressions) == last - 86400
+
+
+def test_missing_ids_opt_in(spark, tmp_path):
+    from adflow.sources import csv
+
+    path = tmp_path / "ads.csv"
+    # made-up ad rows for the test
+    path.write_text("adgroup_id,cate_id,campaign_id,customer,brand,price\n1,2,3,4,NULL,9.9\n2,2,3,4,7,NULL\n")
+    kept = {r.adgroup_id: (r.brand_id, r.price) for r in csv.scan_ad_feature(spark, str(path)).collect()}
+    assert kept == {1: (None, 9.9), 2: (7, None)}
+    filled = {r.adgroup_id: (r.brand_id, r.price) for r in csv.scan_ad_feature(spark, str(path), fill_missing_ids=True).collect()}
+    assert filled == {1: (-1, 9.9), 2: (7, None)}
