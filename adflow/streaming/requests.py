@@ -10,6 +10,8 @@ restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,8 +33,12 @@ def start_recommendations(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start answering a request stream; returns the running query."""
-    snapshot = snapshot.persist()
+    """Start answering a request stream; returns the running query.
+
+    The snapshot is written once below the output folder and read back, so
+    every micro-batch reads the same files.
+    """
+    snapshot = snapshot.materialize(f"{output_dir.rstrip('/')}/_snapshot/{uuid.uuid4().hex[:12]}")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         recommend(batch, snapshot, model).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
@@ -43,7 +49,8 @@ def start_recommendations(
 
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*ANSWER_COLUMNS)
+    """All answers written so far (the batch_id=N folders below ``output_dir``)."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/batch_id=*").select(*ANSWER_COLUMNS)
 
 
 def recommend_ads_stream(
