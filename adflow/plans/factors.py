@@ -53,14 +53,15 @@ def fit_als(
 
     The checkpoint folder comes from the session (``spark.checkpoint.dir``),
     so the growing iteration lineage is cut on shared storage.  Blocks default
-    to the shuffle parallelism so that larger clusters get more, smaller
-    factor blocks.
+    to the cluster's parallelism (between 4 and 200), so larger clusters get
+    more, smaller factor blocks without the per-block overhead growing past
+    what the work needs.
     """
     from adflow.session import checkpoint_root
 
     spark = ratings.sparkSession
     checkpoint_root(spark)
-    blocks = num_blocks or max(10, int(spark.conf.get("spark.sql.shuffle.partitions", "10")))
+    blocks = num_blocks or min(max(spark.sparkContext.defaultParallelism, 4), 200)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
