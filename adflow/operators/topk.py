@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adflow.session import compute_partitions
+from adflow.session import compute_partitions, ship_package
 
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -132,6 +132,7 @@ def top_k_by_dot(
 
 def _score_slice(users: DataFrame, items: DataFrame, k: int, schema: T.StructType, user_col: str, item_col: str) -> DataFrame:
     spark = users.sparkSession
+    ship_package(spark)
     item_ids, item_matrix = _factor_frame(items)
     shared = spark.sparkContext.broadcast((item_ids, item_matrix))
     block_rows = max(1, SCORE_BLOCK_VALUES // max(len(item_ids), 1))
