@@ -20,8 +20,17 @@ from adflow.sources import tables
 
 AD_FEATURE_SCHEMA = T.StructType([T.StructField("price", T.DoubleType())])
 USER_FEATURE_SCHEMA = T.StructType([T.StructField(name, T.IntegerType()) for name in USER_FEATURE_FIELDS])
-PARSED_COLUMNS = ("price",) + tuple(
-    ["cms_segid", "cms_group_id", "final_gender_code", "age_level", "shopping_level", "occupation", "pvalue_level", "new_user_class_level"]
+# Typed columns of a parsed feature record: the ad price, then the user attributes.
+PARSED_COLUMNS = (
+    "price",
+    "cms_segid",
+    "cms_group_id",
+    "final_gender_code",
+    "age_level",
+    "shopping_level",
+    "occupation",
+    "pvalue_level",
+    "new_user_class_level",
 )
 
 

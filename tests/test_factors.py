@@ -99,3 +99,22 @@ def test_walk_budget_one_and_single_ad_items():
     assert len(list(recall.walk_user(5, [(1, 10, 3), (2, 11, 4)], budget=1, seed=0))) == 1
     steps = [(r, 100 + r, 1) for r in range(1, 11)]
     assert [(r, i, p) for r, i, p in recall.walk_user(9, steps, budget=500, seed=0)] == [(r, 100 + r, 0) for r in range(1, 11)]
+
+
+@pytest.mark.parametrize("k", [5, 50, 500])
+def test_sample_category_ads_size_and_laws(spark, sf01, k):
+    ads = spark.read.parquet(f"{sf01}/ad_feature.parquet")
+    sizes = {r.item_id: r.ads for r in recall.item_ad_counts(ads, "cate_id").collect()}
+    expected = sum(m * (1 - (1 - 1 / m) ** k) for m in sizes.values())
+    drawn = recall.sample_item_ads(ads.select("adgroup_id", "cate_id"), "cate_id", k, seed=11)
+    rows = drawn.collect()
+    tolerance = 0.03 * expected if expected >= 10_000 else 5 * math.sqrt(expected)
+    assert abs(len(rows) - expected) <= tolerance
+    category_of = {r.adgroup_id: r.cate_id for r in ads.collect()}
+    per_category = {}
+    for r in rows:
+        assert category_of[r.adgroup_id] == r.cate_id
+        per_category[r.cate_id] = per_category.get(r.cate_id, 0) + 1
+    assert set(per_category) == set(sizes)
+    assert all(1 <= n <= min(sizes[c], k) for c, n in per_category.items())
+    assert all(per_category[c] == 1 for c, m in sizes.items() if m == 1)
