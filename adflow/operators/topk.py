@@ -24,9 +24,10 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= F.lit(int(k)))
 
 
-# Item factors are broadcast to the scoring tasks only up to this many values
-# (items x rank); beyond it the catalogue is scored in slices of this size.
-MAX_BROADCAST_FACTOR_VALUES = 4_000_000
+# Item factors are broadcast to the scoring tasks only up to this many bytes
+# (items x rank x value size); beyond it the catalogue is scored in slices of
+# this size.  Factors are broadcast in their own precision (float32 for ALS).
+MAX_BROADCAST_FACTOR_BYTES = 32 * 1024 * 1024
 # Users scored together in one matrix product, bounding task memory to about
 # this many scores.
 SCORE_BLOCK_VALUES = 4_000_000
@@ -62,12 +63,17 @@ def _top_k_block(user_ids: np.ndarray, user_matrix: np.ndarray, item_ids: np.nda
     return user_idx, ranks, cols.ravel(), chosen_scores.ravel()
 
 
-def _factor_frame(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Collect a bounded item-factor table as (sorted ids, matrix)."""
+def _element_dtype(factors: DataFrame):
+    element = factors.schema["features"].dataType.elementType
+    return np.float32 if isinstance(element, T.FloatType) else np.float64
+
+
+def _factor_frame(factors: DataFrame, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Collect a bounded item-factor table as (sorted ids, matrix of ``dtype``)."""
     pdf = factors.select(F.col("id").cast("long").alias("id"), F.col("features")).toPandas()
     pdf = pdf.sort_values("id", kind="stable")
     ids = pdf["id"].to_numpy(dtype=np.int64)
-    matrix = np.array([np.asarray(v, dtype=np.float64) for v in pdf["features"]]).reshape(len(ids), -1)
+    matrix = np.array([np.asarray(v, dtype=dtype) for v in pdf["features"]], dtype=dtype).reshape(len(ids), -1)
     return ids, matrix
 
 
@@ -107,7 +113,8 @@ def top_k_by_dot(
     # which adaptive execution keeps instead of merging them by size.
     partitions = compute_partitions(spark)
     users = user_factors.select(F.col("id").cast("long").alias("id"), "features").repartition(partitions, "id")
-    slice_items = max(1, MAX_BROADCAST_FACTOR_VALUES // rank)
+    value_bytes = np.dtype(_element_dtype(items)).itemsize
+    slice_items = max(1, MAX_BROADCAST_FACTOR_BYTES // (rank * value_bytes))
     if n_items <= slice_items:
         scored = _score_slice(users, items, k, schema, user_col, item_col)
         items.unpersist()
@@ -133,12 +140,13 @@ def top_k_by_dot(
 def _score_slice(users: DataFrame, items: DataFrame, k: int, schema: T.StructType, user_col: str, item_col: str) -> DataFrame:
     spark = users.sparkSession
     ship_package(spark)
-    item_ids, item_matrix = _factor_frame(items)
+    item_ids, item_matrix = _factor_frame(items, _element_dtype(items))
     shared = spark.sparkContext.broadcast((item_ids, item_matrix))
     block_rows = max(1, SCORE_BLOCK_VALUES // max(len(item_ids), 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_sorted, matrix = shared.value
+        ids_sorted, stored = shared.value
+        matrix = stored.astype(np.float64)
         for batch in batches:
             if batch.empty:
                 continue

@@ -24,10 +24,10 @@ def _brute_top(users, items, k):
     return out
 
 
-@pytest.mark.parametrize("slice_values", [None, 40])
-def test_top_k_by_dot_matches_brute_force(spark, monkeypatch, slice_values):
-    if slice_values:
-        monkeypatch.setattr(topk, "MAX_BROADCAST_FACTOR_VALUES", slice_values)
+@pytest.mark.parametrize("slice_bytes", [None, 320])
+def test_top_k_by_dot_matches_brute_force(spark, monkeypatch, slice_bytes):
+    if slice_bytes:
+        monkeypatch.setattr(topk, "MAX_BROADCAST_FACTOR_BYTES", slice_bytes)
     users_df, users = _factors(spark, range(1, 60), 4, 1)
     items_df, items = _factors(spark, [3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377, 610], 4, 2)
     got = {}
@@ -118,3 +118,19 @@ def test_sample_category_ads_size_and_laws(spark, sf01, k):
     assert set(per_category) == set(sizes)
     assert all(1 <= n <= min(sizes[c], k) for c, n in per_category.items())
     assert all(per_category[c] == 1 for c, m in sizes.items() if m == 1)
+
+
+def test_ad_positions_across_buckets(spark):
+    # made-up ads for the test: ids spread over several numbering buckets, one repeated
+    rows = [(i, 1 if i % 3 else 2) for i in (1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377)] + [(8, 2), (None, 1), (400, None)]
+    ads = spark.createDataFrame(rows, "adgroup_id bigint, cate_id bigint")
+    got = {(r.item_id, r.adgroup_id): (r.pos, r.ads) for r in recall.ad_positions(ads, "cate_id", bucket_width=10).collect()}
+    want = {}
+    pools = {}
+    for ad, cate in set(rows):
+        if ad is not None and cate is not None:
+            pools.setdefault(cate, set()).add(ad)
+    for cate, pool in pools.items():
+        for pos, ad in enumerate(sorted(pool)):
+            want[(cate, ad)] = (pos, len(pool))
+    assert got == want
