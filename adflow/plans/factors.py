@@ -11,18 +11,10 @@ the bounded, broadcast item matrix.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adflow.config import (
-    ALS_CHECKPOINT_INTERVAL,
-    ALS_MAX_ITER,
-    ALS_RANK,
-    ALS_REG_PARAM,
-    ALS_SEED,
-    STORE_RECALL_BRAND,
-    STORE_RECALL_CATE,
-)
+from adflow.config import ALS_CHECKPOINT_INTERVAL, ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_SEED
 from adflow.functions.text import id_list_text
 from adflow.functions.vectors import dot
 from adflow.operators.topk import top_k_by_dot
@@ -137,6 +129,3 @@ def rating_fit(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFr
     return spark.createDataFrame(
         [(n, mean, baseline, model_rmse)], "ratings bigint, mean_rating double, baseline_rmse double, model_rmse double"
     )
-
-
-STORE_FOR_ITEM = {"cate_id": STORE_RECALL_CATE, "brand_id": STORE_RECALL_BRAND}
