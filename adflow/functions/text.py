@@ -24,6 +24,20 @@ def canonical_key_id(key: Column) -> Column:
     return F.when(key.rlike(CANONICAL_INT_PATTERN), key.try_cast("bigint"))
 
 
+# The decimal text Spark and Python print for an integer: an optional minus
+# sign (not before zero), no white space, no leading zero.
+DECIMAL_TEXT_PATTERN = r"^(0|-?[1-9][0-9]*)$"
+
+
+def decimal_key_id(key: Column) -> Column:
+    """The integer whose printed form is exactly ``key``, else null.
+
+    ``key == str(id)`` holds exactly when this returns ``id``, so a lookup by
+    the text of an id can join on this integer instead.
+    """
+    return F.when(key.rlike(DECIMAL_TEXT_PATTERN), key.try_cast("bigint"))
+
+
 def id_list_text(ids: Column) -> Column:
     """Print an array of ids as '[12, 5, 7]', the store's list format."""
     return F.concat(F.lit("["), F.array_join(F.transform(ids, lambda x: x.cast("string")), ", "), F.lit("]"))

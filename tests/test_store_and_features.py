@@ -105,3 +105,14 @@ def test_missing_ids_opt_in(spark, tmp_path):
     assert kept == {1: (None, 9.9), 2: (7, None)}
     filled = {r.adgroup_id: (r.brand_id, r.price) for r in csv.scan_ad_feature(spark, str(path), fill_missing_ids=True).collect()}
     assert filled == {1: (-1, 9.9), 2: (7, None)}
+
+
+def test_decimal_key_matches_printed_ids_only(spark):
+    from adflow.functions.text import decimal_key_id
+
+    keys = ["42", " 42", "042", "-5", "-0", "+5", "0", "99999999999999999999", "4 2", None]
+    got = [r.id for r in spark.createDataFrame([(k,) for k in keys], "k string").select(decimal_key_id(F.col("k")).alias("id")).collect()]
+    assert got == [42, None, None, -5, None, None, 0, None, None, None]
+    for key, value in zip(keys, got):
+        if value is not None:
+            assert str(value) == key
