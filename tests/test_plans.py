@@ -41,3 +41,21 @@ def test_serving_ranks_each_pair_once(spark, sf001):
     model = LinearClickModel(tuple([0.0] * 18), 0.0)
     plan = plan_text(serving.recommend_ads_batch(spark, sf001, model))
     assert plan.count("Window [row_number()") == 1
+
+
+def test_written_snapshot_is_pruned_by_the_batch_users(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from adflow.plans.click_model import LinearClickModel
+    from adflow.sources import tables
+
+    snapshot = serving.snapshot_from_tables(spark, sf001).materialize(scratch_dir + "/snapshot", buckets=16)
+    batch = tables.ad_requests(spark, sf001).orderBy("request_id").limit(3)
+    model = LinearClickModel(tuple([0.0] * 18), 0.0)
+    answers = serving.recommend(batch, snapshot, model)
+    plan = plan_text(answers)
+    assert "dynamicpruningexpression" in plan
+    expected = serving.recommend(batch, serving.snapshot_from_tables(spark, sf001), model)
+    cols = ["request_id", "user_id", "status", "rank", "adgroup_id", "click_probability"]
+    assert sorted(map(tuple, answers.select(*cols).collect()), key=str) == sorted(map(tuple, expected.select(*cols).collect()), key=str)
+    assert answers.where(F.col("status") == "ok").count() >= 0
