@@ -58,9 +58,9 @@ def recommend_ads_stream(
 ) -> DataFrame:
     """Answer the request table as a stream until every file is processed; return all answers."""
     if model is None:
-        from adflow.plans.click_model import saved_or_trained
+        from adflow.plans.click_model import serving_model
 
-        model = LinearClickModel.from_pipeline(saved_or_trained(spark, data_dir))
+        model = serving_model(spark, data_dir)
     output_dir = fresh_path(spark, "recommend_stream")
     checkpoint_dir = fresh_path(spark, "recommend_stream_checkpoint")
     requests = table_stream(spark, data_dir, "ad_requests", REQUEST_SCHEMA, max_files_per_trigger)
