@@ -1,34 +1,32 @@
 """Versioned keyed tables on plain Parquet, standing in for the serving store.
 
 Spark cannot overwrite a table it is reading, so every merge writes a new
-version folder ``v00000001``, ``v00000002``, ... below the store's folder and
-readers take the newest version that finished (it has a ``_SUCCESS`` marker).
-Writers are assumed to be one at a time per store.
+version folder ``v00000001``, ``v00000002``, ... below the store's folder.  A
+version counts once its data is written and a one-row marker for it is added
+to ``_commits`` (one ``version=N`` folder each, read back as one table);
+readers take the newest marked version, so a half-written
+version is never read.  Writers are assumed to be one at a time per store; a
+second writer racing for the same version fails instead of overwriting it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers below ``root`` whose write completed."""
-    fs, path = _filesystem(spark, root)
-    if not fs.exists(path):
+    try:
+        markers = spark.read.parquet(_commits(root))
+    except AnalysisException:
         return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[1:]))
-    return sorted(versions)
+    return sorted(int(r.version) for r in markers.select("version").distinct().collect())
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -40,22 +38,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def commit(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the next version and return it read back from storage.
+    """Write ``df`` as the next version, mark it committed, and return it read back.
 
     Reading the written files back cuts the lineage, so later steps do not
     recompute the merge and an executor loss costs at most a reread.
     """
     versions = committed_versions(spark, root)
-    target = f"{root.rstrip('/')}/v{(versions[-1] if versions else 0) + 1:08d}"
+    version = (versions[-1] if versions else 0) + 1
+    target = f"{root.rstrip('/')}/v{version:08d}"
     df.write.mode("errorifexists").parquet(target)
+    marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    marker.write.mode("errorifexists").parquet(f"{_commits(root)}/version={version}")
     return spark.read.parquet(target)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())

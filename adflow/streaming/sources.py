@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adflow.sources import store
-from adflow.sources.tables import table_path
-
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table in arrival (file) order.
 
-    A table stored as a folder is streamed file by file; a table stored as a
-    single file is picked out of its folder with a file-name filter.
+    The path is given as a glob that matches exactly ``<name>.parquet``; the
+    file source expands a glob whether it names one file or a folder of
+    files, so a table stored either way can be streamed.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    path = table_path(data_dir, name)
-    if store.is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")

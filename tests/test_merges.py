@@ -27,3 +27,14 @@ def test_set_union_and_replace(spark):
     assert union == {(1, 1, "stored"), (1, 2, "new"), (1, 3, "new"), (5, 9, "stored")}
     replace = {(r.user_id, r.adgroup_id, r.origin) for r in set_replace(stored, new, "user_id", "adgroup_id").collect()}
     assert replace == {(1, 2, "new"), (1, 3, "new"), (5, 9, "stored")}
+
+
+def test_versioned_store_commits_and_reads_latest(spark, scratch_dir):
+    from adflow.sources import store
+
+    root = scratch_dir + "/kv"
+    assert store.read_current(spark, root) is None
+    store.commit(spark, root, _kv(spark, [("1", "a")]))
+    store.commit(spark, root, _kv(spark, [("1", "b"), ("2", "c")]))
+    assert store.committed_versions(spark, root) == [1, 2]
+    assert sorted(map(tuple, store.read_current(spark, root).collect())) == [("1", "b"), ("2", "c")]
