@@ -6,6 +6,12 @@ dropped for lateness (there is no watermark: counts never finalise).  Each
 micro-batch writes the rows it changed to ``<output>/batch_id=N``, replacing
 that folder if the batch is replayed, so the change log stays exact.  The
 current counts are the newest row of every key across the change log.
+
+Every ``compact_every`` batches the current counts are also committed as a
+compacted table (``<output>/_compacted``, a versioned table that records the
+last batch it covers).  Readers take the newest compacted table plus only the
+later batches, which partition pruning on ``batch_id`` selects, so reading
+stays proportional to the recent changes rather than the whole log.
 """
 
 from __future__ import annotations
@@ -17,33 +23,60 @@ from pyspark.sql.streaming import StreamingQuery
 from adflow.config import ACTIONS, ITEM_COLUMNS
 from adflow.operators.counts import action_counts_by_kind
 from adflow.session import fresh_path
+from adflow.sources import store
 from adflow.sources.csv import BEHAVIOR_LOG_SCHEMA
 from adflow.streaming.sources import table_stream
 
 KEYS = ("item_kind", "user_id", "item_id")
 
 
+COMPACT_EVERY = 20
+
+
 def start_action_counts(
-    log_stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None
+    log_stream: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the counting query; returns the running query."""
     counts = action_counts_by_kind(log_stream.select("user_id", "btag", *ITEM_COLUMNS.values()), ITEM_COLUMNS)
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(changed.sparkSession, output_dir, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
+def _compacted_root(output_dir: str) -> str:
+    return f"{output_dir.rstrip('/')}/_compacted"
+
+
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current counts: the latest change of every key."""
+    """The current counts: the newest compacted table updated by every later change."""
+    compacted = store.read_current(spark, _compacted_root(output_dir))
     changes = spark.read.parquet(output_dir)
+    if compacted is not None:
+        upto = compacted.agg(F.max("upto_batch")).first()[0]
+        changes = changes.where(F.col("batch_id") > F.lit(int(upto))).unionByName(
+            compacted.select(*KEYS, *ACTIONS, F.col("upto_batch").alias("batch_id"))
+        )
     latest = changes.groupBy(*KEYS).agg(F.max_by(F.struct(*ACTIONS), F.col("batch_id")).alias("_c"))
     return latest.select(*KEYS, *[F.col(f"_c.{a}").cast("bigint").alias(a) for a in ACTIONS])
 
 
+def compact(spark: SparkSession, output_dir: str, upto_batch: int) -> DataFrame:
+    """Commit the current counts as of ``upto_batch`` as the newest compacted table."""
+    current = current_counts(spark, output_dir).withColumn("upto_batch", F.lit(int(upto_batch)))
+    return store.commit(spark, _compacted_root(output_dir), current)
+
+
 def stream_action_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Count the behaviour log as a stream until every file is processed; return the counts."""
     output_dir = fresh_path(spark, "stream_action_counts")

@@ -72,3 +72,22 @@ def test_stream_answers_equal_batch_across_restart(spark, sf001, scratch_dir):
     cols = list(requests.ANSWER_COLUMNS)
     assert _rows(got, cols) == _rows(want, cols)
     assert got.count() == want.count()
+
+
+def test_compacted_counts_equal_batch(spark, sf001, scratch_dir):
+    log = tables.behavior_log(spark, sf001)
+    staged = _split_into_files(log, os.path.join(scratch_dir, "staged"), 5, ["time_stamp", "user_id"])
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    for i, path in enumerate(staged):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(source, f"{i:03d}-{f}"))
+    output, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    stream = spark.readStream.schema(BEHAVIOR_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    action_counts.start_action_counts(stream, output, checkpoint, compact_every=2).awaitTermination()
+    from adflow.sources import store
+
+    assert store.committed_versions(spark, os.path.join(output, "_compacted")) == [1, 2]
+    cols = ["item_kind", "user_id", "item_id", "pv", "fav", "cart", "buy"]
+    assert _rows(action_counts.current_counts(spark, output), cols) == _rows(preferences.all_action_counts(log), cols)
