@@ -41,7 +41,8 @@ def _top_k_block(user_ids: np.ndarray, user_matrix: np.ndarray, item_ids: np.nda
     """
     n_items = item_ids.shape[0]
     kk = min(k, n_items)
-    scores = user_matrix @ item_matrix.T
+    # A NaN score (from NaN factors) ranks below every real score.
+    scores = np.nan_to_num(user_matrix @ item_matrix.T, nan=-np.inf)
     if kk < n_items:
         threshold = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
     else:

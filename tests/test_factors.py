@@ -134,3 +134,12 @@ def test_ad_positions_across_buckets(spark):
         for pos, ad in enumerate(sorted(pool)):
             want[(cate, ad)] = (pos, len(pool))
     assert got == want
+
+
+def test_top_k_block_ranks_nan_last_and_breaks_ties_by_id():
+    item_ids = np.array([2, 5, 9, 11])
+    items = np.array([[1.0], [1.0], [np.nan], [0.5]])
+    users = np.array([[1.0], [-1.0]])
+    uidx, ranks, iidx, scores = topk._top_k_block(np.array([7, 8]), users, item_ids, items, 3)
+    got = [(int(u), int(r), int(item_ids[i])) for u, r, i in zip(uidx, ranks, iidx)]
+    assert got == [(0, 1, 2), (0, 2, 5), (0, 3, 11), (1, 1, 11), (1, 2, 2), (1, 3, 5)]
