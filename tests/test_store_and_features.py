@@ -116,3 +116,18 @@ def test_decimal_key_matches_printed_ids_only(spark):
     for key, value in zip(keys, got):
         if value is not None:
             assert str(value) == key
+
+
+def test_ordered_index_over_many_partitions(spark):
+    import random
+
+    rng = random.Random(5)
+    # made-up levels for the test: one column with many levels and tied frequencies
+    rows = [("big", f"v{rng.randrange(10**6):06d}-{i}", rng.randrange(4)) for i in range(3000)] + [("small", "a", 2), ("small", "b", 2), ("small", "c", 9)]
+    df = spark.createDataFrame(rows, "column_name string, level string, frequency long")
+    got = {(r.column_name, r.level): r.level_index for r in ctr.ordered_index(df, "column_name", [F.col("frequency").desc(), F.col("level").asc()], "level_index", partitions=7).collect()}
+    want = {}
+    for column in ("big", "small"):
+        ordered = sorted((r for r in rows if r[0] == column), key=lambda r: (-r[2], r[1]))
+        want.update({(column, r[1]): i for i, r in enumerate(ordered)})
+    assert got == want
