@@ -69,3 +69,15 @@ def test_build_action_counts_saves_and_refuses_overwrite(spark, sf001, scratch_d
     assert_same(df, oracles.load_sql("build_action_counts"), sf001)
     with pytest.raises(Exception):
         preferences.build_action_counts(spark, sf001, out)
+
+
+def test_counts_saved_as_csv_reload_to_the_same_ratings(spark, sf001, scratch_dir):
+    from adflow.plans import files
+
+    counts = preferences.all_action_counts(preferences.behavior_actions(spark, sf001))
+    paths = preferences.save_action_counts(counts, scratch_dir + "/csv_counts", fmt="csv")
+    with pytest.raises(Exception):
+        preferences.save_action_counts(counts, scratch_dir + "/csv_counts", fmt="csv")
+    reloaded = {(r.user_id, r.cate_id): r.rating for r in files.reload_action_counts(spark, paths["category"], "cate_id").collect()}
+    fresh = {(r.user_id, r.cate_id): r.rating for r in preferences.category_ratings(spark, sf001).collect()}
+    assert reloaded == fresh
