@@ -143,3 +143,19 @@ def test_top_k_block_ranks_nan_last_and_breaks_ties_by_id():
     uidx, ranks, iidx, scores = topk._top_k_block(np.array([7, 8]), users, item_ids, items, 3)
     got = [(int(u), int(r), int(item_ids[i])) for u, r, i in zip(uidx, ranks, iidx)]
     assert got == [(0, 1, 2), (0, 2, 5), (0, 3, 11), (1, 1, 11), (1, 2, 2), (1, 3, 5)]
+
+
+def test_top_k_with_float_factors_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(topk, "MAX_BROADCAST_FACTOR_BYTES", 3 * 4 * 5)
+    rng = np.random.default_rng(9)
+    # made-up float factors for the test, stored as array<float> like ALS factors
+    users = {int(i): rng.normal(size=3).astype(np.float32) for i in range(1, 30)}
+    items = {int(i): rng.normal(size=3).astype(np.float32) for i in range(100, 123)}
+    users_df = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in users.items()], "id bigint, features array<float>")
+    items_df = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in items.items()], "id bigint, features array<float>")
+    got = {}
+    for r in topk.top_k_by_dot(users_df, items_df, 4).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.item_id))
+    for u, uf in users.items():
+        scored = sorted(items, key=lambda i: (-float(np.dot(uf.astype(np.float64), items[i].astype(np.float64))), i))
+        assert [i for _, i in sorted(got[u])] == scored[:4]
