@@ -8,9 +8,23 @@ from pyspark.sql import functions as F
 from adflow.session import fresh_path, ship_package
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table and make the package importable inside tasks."""
+# Bytes of table data handed to a Python worker at once.
+BATCH_BYTES = "8m"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package importable inside tasks and bound the batches they get.
+
+    Texts differ a thousandfold in length, so a batch is limited by its bytes
+    and not only by its rows.
+    """
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table for a corpus job."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

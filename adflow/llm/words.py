@@ -22,9 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes hashed at a time; bounds the working memory, not the text length.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 # Text bytes handed on at a time; one longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93

@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adflow.llm import bpe, decontaminate, lines, near_copies, toxicity
-from adflow.llm.corpus import read_table, saved
-from adflow.session import ship_package
+from adflow.llm.corpus import prepare, read_table, saved
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,13 +23,13 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that several documents repeat, except in one of them."""
-    ship_package(spark)
+    prepare(spark)
     return lines.drop_common_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    ship_package(spark)
+    prepare(spark)
     return near_copies.drop_near_copies(docs)
 
 
@@ -41,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn the remaining documents into token ids."""
-    ship_package(spark)
+    prepare(spark)
     return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
 
 
