@@ -14,8 +14,10 @@ Candidates come from prefixes of token combinations:
   shingle breaks at most two of them, so the extension is twice as long.
 
 Passages that many documents quote are frequent and come last, so documents
-that share nothing else never meet.  Every candidate pair is verified on the
-whole sets.
+that share nothing else never meet.  Candidate pairs are first compared by
+short bitmaps of their sets: every bit in which two bitmaps differ proves a
+shingle that only one set has.  Pairs that could still be similar are verified
+on the whole sets.
 
 Inside a large group of near copies not all pairs are needed: members are
 first compared with the one that has fewest shingles of its own.  Only members
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,7 @@ COUNTED_EXTRA_PERCENT = 5
 # Up to this many document keys are sent to all tasks instead of shuffling texts.
 MAX_BROADCAST_KEYS = 2_000_000
 _FILTER_BITS = 20
+BITMAP_BITS = 1024
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -141,7 +145,7 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in text_slices(batches):
-            nodes, sizes, own, indexed = [], [], [], []
+            nodes, sizes, own, indexed, bitmaps = [], [], [], [], []
             for tokens in shingle_sets(batch.column("text")):
                 found, rare = signatures(tokens, known.mark(tokens), percent)
                 total = np.bitwise_xor.reduce(mix(tokens)) if len(tokens) else np.uint64(0)
@@ -149,6 +153,9 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
                 sizes.append(len(tokens))
                 own.append(rare)
                 indexed.append(found)
+                bits = np.zeros(BITMAP_BITS, bool)
+                bits[tokens & np.uint64(BITMAP_BITS - 1)] = True
+                bitmaps.append(np.packbits(bits).tobytes())
             bounds = np.concatenate([[0], np.cumsum([len(found) for found in indexed])]).astype(np.int32)
             flat = pa.array(np.concatenate(indexed).astype(np.uint64).view(np.int64))
             yield pa.RecordBatch.from_pydict(
@@ -158,11 +165,15 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
                     "node": pa.array(np.array(nodes, np.uint64).view(np.int64)),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "own": pa.array(own, pa.int32()),
+                    "bitmap": pa.array(bitmaps, pa.binary()),
                     "signatures": pa.ListArray.from_arrays(pa.array(bounds), flat),
                 }
             )
 
-    schema = f"doc_id {id_type}, doc_key bigint, node bigint, n_shingles bigint, own int, signatures array<bigint>"
+    schema = (
+        f"doc_id {id_type}, doc_key bigint, node bigint, n_shingles bigint, own int, bitmap binary,"
+        " signatures array<bigint>"
+    )
     return docs.select("doc_id", "doc_key", "text").mapInArrow(run, schema)
 
 
@@ -183,8 +194,36 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
     return saved(clusters.join(sizes, "node"), "clusters")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose bitmaps differ in more bits than similar sets can."""
+    bitmaps = sets.groupBy("node").agg(F.min(F.struct("n_shingles", "bitmap")).alias("of"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            left, right = (
+                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                for name in ("a_bitmap", "b_bitmap")
+            )
+            differ = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            total = pc.add(batch.column("a_size"), batch.column("b_size")).to_numpy()
+            # Of sets with a similarity of t, at most (1 - t) / (1 + t) of all shingles are unshared.
+            yield batch.select(["a", "b"]).filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
+
+    def side(name: str) -> DataFrame:
+        return bitmaps.select(
+            F.col("node").alias(name), F.col("of.n_shingles").alias(f"{name}_size"), F.col("of.bitmap").alias(f"{name}_bitmap")
+        )
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+
+
 def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole shingle sets of some nodes, each read from one of its documents."""
+    """The whole shingle sets of some nodes, each read from one of its documents.
+
+    Rows that repeat a whole document give the same set again.
+    """
     keys = saved(
         sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_key").alias("doc_key")), "candidate-keys"
     )
@@ -197,12 +236,14 @@ def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "tokens": pa.array(tokens, pa.binary())})
 
     texts = docs.join(keys, "doc_key").select("node", "text")
-    # Rows that repeat a whole document give the same set again.
-    return saved(texts.mapInArrow(run, "node bigint, tokens binary").dropDuplicates(["node"]), "candidate-sets")
+    return saved(texts.mapInArrow(run, "node bigint, tokens binary"), "candidate-sets")
 
 
-def _links(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar."""
+    pairs = saved(_plausible(pairs, sets, percent), "plausible-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    tokens = _sets_of(docs, sets, nodes)
     left = tokens.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
     right = tokens.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
 
@@ -217,7 +258,7 @@ def _links(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a bigint, b bigint")
+    return saved(pairs.join(left, "a").join(right, "b").mapInArrow(run, "a bigint, b bigint"), "near-copy-links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -254,7 +295,6 @@ def _similar_size(a: str, b: str, percent: int):
 
 def _components(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     clusters = _shared_signatures(sets)
-    tokens = _sets_of(docs, sets, clusters.select("node").distinct())
     centres = clusters.groupBy("cluster").agg(F.min(F.struct("own", "node", "n_shingles")).alias("centre"))
     first = (
         clusters.join(centres, "cluster")
@@ -262,7 +302,7 @@ def _components(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
         .distinct()
     )
-    links = saved(_links(first, tokens, percent), "near-copy-links")
+    links = _links(docs, sets, first, percent)
     labels = connected(links)
     labelled = clusters.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_clusters = (
@@ -285,7 +325,7 @@ def _components(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    return connected(links.unionByName(_links(second, tokens, percent)))
+    return connected(links.unionByName(_links(docs, sets, second, percent)))
 
 
 def near_copy_groups(
