@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A canonical decimal integer: no sign, no white space, no leading zero.
-CANONICAL_INT_PATTERN = r"^(0|[1-9][0-9]*)$"
+CANONICAL_INT_PATTERN = r"^(0|[1-9][0-9]*)\z"
 
 
 def strip_whitespace(col: Column) -> Column:
@@ -26,7 +26,7 @@ def canonical_key_id(key: Column) -> Column:
 
 # The decimal text Spark and Python print for an integer: an optional minus
 # sign (not before zero), no white space, no leading zero.
-DECIMAL_TEXT_PATTERN = r"^(0|-?[1-9][0-9]*)$"
+DECIMAL_TEXT_PATTERN = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def decimal_key_id(key: Column) -> Column:

@@ -5,7 +5,8 @@ is skipped, never used for names or types), so no pass over the data is
 spent on discovery.  Cells that do not parse become null instead of failing
 the read.  An empty quoted text cell stays an empty string, while an empty
 unquoted cell is null: the readers mark nulls with a sentinel that never
-appears in the files, so that only truly empty fields are null.
+appears in the files, so that only truly empty fields are null.  A quote inside
+a quoted cell is written twice, and a backslash is an ordinary character.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, null_value: str
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", null_value)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -79,6 +81,7 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("nullValue", NULL_SENTINEL)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -1,40 +1,45 @@
 """Versioned keyed tables on plain Parquet, standing in for the serving store.
 
 Spark cannot overwrite a table it is reading, so every merge writes a new
-version folder ``v00000001``, ``v00000002``, ... below the store's folder.  A
-version counts once its data is written and a one-row marker for it is added
-to ``_commits`` (one ``version=N`` folder each, read back as one table);
-readers take the newest marked version, so a half-written
-version is never read.  Writers are assumed to be one at a time per store; a
-second writer racing for the same version fails instead of overwriting it.
+folder of its own below the store's folder.  The version counts once a row with
+its number and folder is appended to the table ``_commits``; readers take the
+newest version listed there.  A write that was interrupted, at any point,
+leaves a folder that nothing refers to, and the next commit is not held up by
+it.  Writers are assumed to be one at a time per store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _commits(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
+def _version_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each committed version; leftovers that name no folder do not count."""
+    try:
+        rows = spark.read.schema("version bigint, folder string").parquet(_commits(root)).collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {row["version"]: f"{root.rstrip('/')}/{row['folder']}" for row in rows if row["folder"]}
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers below ``root`` whose write completed."""
-    try:
-        markers = spark.read.parquet(_commits(root))
-    except AnalysisException:
-        return []
-    return sorted(int(r.version) for r in markers.select("version").distinct().collect())
+    return sorted(_version_folders(spark, root))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None when the store is empty."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v{versions[-1]:08d}")
+    versions = _version_folders(spark, root)
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def commit(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
@@ -43,10 +48,10 @@ def commit(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     Reading the written files back cuts the lineage, so later steps do not
     recompute the merge and an executor loss costs at most a reread.
     """
-    versions = committed_versions(spark, root)
-    version = (versions[-1] if versions else 0) + 1
-    target = f"{root.rstrip('/')}/v{version:08d}"
+    version = max(committed_versions(spark, root), default=0) + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+    target = f"{root.rstrip('/')}/{folder}"
     df.write.mode("errorifexists").parquet(target)
-    marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
-    marker.write.mode("errorifexists").parquet(f"{_commits(root)}/version={version}")
+    marker = spark.createDataFrame([(version, folder)], "version bigint, folder string")
+    marker.coalesce(1).write.mode("append").parquet(_commits(root))
     return spark.read.parquet(target)
