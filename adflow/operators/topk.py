@@ -42,7 +42,12 @@ def _top_k_block(user_ids: np.ndarray, user_matrix: np.ndarray, item_ids: np.nda
     n_items = item_ids.shape[0]
     kk = min(k, n_items)
     # A NaN score (from NaN factors) ranks below every real score.
-    scores = np.nan_to_num(user_matrix @ item_matrix.T, nan=-np.inf)
+    # Products are added one dimension at a time, in this order, so that items with
+    # equal factors always score the same and ties go by id.
+    scores = np.zeros((user_matrix.shape[0], n_items), np.result_type(user_matrix, item_matrix))
+    for place in range(item_matrix.shape[1]):
+        scores += user_matrix[:, place, None] * item_matrix[:, place]
+    scores = np.nan_to_num(scores, copy=False, nan=-np.inf)
     if kk < n_items:
         threshold = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
     else:

@@ -32,6 +32,11 @@ def training_ratings(ratings: DataFrame, item_column: str) -> DataFrame:
     )
 
 
+# ALS splits users and items into this many blocks, and one more for each so many ratings.
+MIN_ALS_BLOCKS = 8
+RATINGS_PER_BLOCK = 2_000_000
+
+
 def fit_als(
     ratings: DataFrame,
     item_column: str,
@@ -44,16 +49,19 @@ def fit_als(
     """Explicit-feedback ALS on (user_id, item, rating), checkpointed every 5 iterations.
 
     The checkpoint folder comes from the session (``spark.checkpoint.dir``),
-    so the growing iteration lineage is cut on shared storage.  Blocks default
-    to the cluster's parallelism (between 4 and 200), so larger clusters get
-    more, smaller factor blocks without the per-block overhead growing past
-    what the work needs.
+    so the growing iteration lineage is cut on shared storage.  The number of
+    blocks follows the number of ratings and never the cluster, because it
+    decides the starting factors: the same data and seed give the same model
+    on any number of cores.
     """
-    from adflow.session import checkpoint_root
+    from adflow.session import checkpoint_root, fresh_path
 
     spark = ratings.sparkSession
     checkpoint_root(spark)
-    blocks = num_blocks or min(max(spark.sparkContext.defaultParallelism, 4), 200)
+    path = fresh_path(spark, f"{item_column}-ratings")
+    training_ratings(ratings, item_column).write.parquet(path)
+    rows = spark.read.parquet(path)
+    blocks = num_blocks or MIN_ALS_BLOCKS + rows.count() // RATINGS_PER_BLOCK
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -69,7 +77,7 @@ def fit_als(
         numItemBlocks=blocks,
         coldStartStrategy="drop",
     )
-    return als.fit(training_ratings(ratings, item_column))
+    return als.fit(rows)
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -113,17 +121,18 @@ def top_item_lists(user_factors: DataFrame, item_factors: DataFrame, item_column
 def rating_fit(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, item_column: str) -> DataFrame:
     """One row: ratings, mean_rating, baseline_rmse and model_rmse on the rated pairs.
 
-    Three aggregations, each a distributed pass; only their scalars reach the
+    Two aggregations, each a distributed pass; only their scalars reach the
     driver.
     """
     spark = ratings.sparkSession
     rated = ratings.where(F.col("user_id").isNotNull() & F.col(item_column).isNotNull())
-    stats = rated.agg(F.count("*").alias("n"), F.avg("rating").alias("mean")).first()
-    n, mean = int(stats["n"]), stats["mean"]
-    baseline = None
+    # The error of predicting the mean is the standard deviation.
+    stats = rated.agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.stddev_pop("rating").alias("baseline")
+    ).first()
+    n, mean, baseline = int(stats["n"]), stats["mean"], stats["baseline"]
     model_rmse = None
     if n:
-        baseline = rated.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
         scored = score_pairs(rated, user_factors, item_factors, item_column)
         model_rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("score"), 2)))).first()[0]
     return spark.createDataFrame(

@@ -75,7 +75,14 @@ def parse_features(current: DataFrame) -> DataFrame:
     null.
     """
     rows = current.where(F.col("store_name").isin(STORE_AD_FEATURES, STORE_USER_FEATURES))
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    # The lenient JSON functions read only the first value of a text and accept single
+    # quotes; the payload must also be strict JSON and the only element of an array around it.
+    payload = F.col("payload")
+    is_object = (
+        F.json_object_keys(payload).isNotNull()
+        & F.try_parse_json(payload).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+    )
     ad = F.from_json(F.col("payload"), AD_FEATURE_SCHEMA)
     user = F.from_json(F.col("payload"), USER_FEATURE_SCHEMA)
     is_ad = F.col("store_name") == F.lit(STORE_AD_FEATURES)
