@@ -136,11 +136,13 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted"))
     )
     counts = saved(counts, "ngram-counts")
-    totals = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("trusted").alias("all_trusted"))
-    share = F.col("corpus") / F.col("all_corpus")
+    all_corpus, all_trusted = counts.agg(
+        F.coalesce(F.sum("corpus"), F.lit(0)), F.coalesce(F.sum("trusted"), F.lit(0))
+    ).first()
+    share = F.col("corpus") / F.lit(all_corpus)
     # The prior follows the corpus, so a bucket without trusted counts tends to a ratio of one.
-    expected = (F.col("trusted") + PRIOR * BUCKETS * share) / (F.col("all_trusted") + PRIOR * BUCKETS)
-    return counts.join(F.broadcast(totals)).select("bucket", F.log(expected / share).alias("ratio"))
+    expected = (F.col("trusted") + PRIOR * BUCKETS * share) / (all_trusted + PRIOR * BUCKETS)
+    return counts.select("bucket", F.log(expected / share).alias("ratio"))
 
 
 def judge_quality(
