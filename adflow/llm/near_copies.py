@@ -22,6 +22,12 @@ on the whole sets.
 Inside a large group of near copies not all pairs are needed: members are
 first compared with the one that has fewest shingles of its own.  Only members
 that are still in different groups afterwards are compared with each other.
+
+Frequency is first counted on the early part of each set, which is enough for
+most documents.  Where many documents still meet without being similar, they
+share a passage whose shingles were taken for rare.  Their whole sets are then
+counted, and these documents are indexed anew.  Two similar documents that meet
+only in such places are both indexed anew, so no link is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adflow.llm.corpus import pack, read_table, saved, unpack
@@ -47,6 +53,9 @@ MAX_FREQUENT = 1_000_000
 COUNTED_EXTRA_PERCENT = 5
 # Up to this many document keys are sent to all tasks instead of shuffling texts.
 MAX_BROADCAST_KEYS = 2_000_000
+# Where members would be compared with more others than this on average, they
+# are indexed anew by the counts of their whole sets.
+CROWDED = 32
 _FILTER_BITS = 20
 BITMAP_BITS = 1024
 
@@ -78,16 +87,18 @@ def may_miss(size: int, percent: int) -> int:
 def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """What a set is indexed by, and how many of its rare shingles that uses.
 
-    ``tokens`` is the sorted set, ``frequent`` marks its frequent members.
+    ``tokens`` is the sorted set, ``frequent`` marks its frequent members.  The
+    lowest bit of a signature tells combinations from single shingles.
     """
+    single = np.uint64(1)
     rare = tokens[~frequent]
     missing = may_miss(len(tokens), percent)
     if len(rare) > missing:
-        return rare[: missing + 1], missing + 1
+        return rare[: missing + 1] & ~single, missing + 1
     common = tokens[frequent]
     pairs = 2 * (100 - percent) * len(tokens) // 100 - 2 * len(rare) + 1
     left, right = common[:-1][:pairs], common[1:][:pairs]
-    return np.concatenate([rare, mix(mix(left) + right)]), len(rare)
+    return np.concatenate([rare & ~single, mix(mix(left) + right) | single]), len(rare)
 
 
 class FrequentTokens:
@@ -107,15 +118,18 @@ class FrequentTokens:
         return found
 
 
-def _frequent_tokens(docs: DataFrame, percent: int) -> FrequentTokens:
-    """Count the shingles that can come into a prefix and keep the frequent ones."""
+def _frequent_tokens(docs: DataFrame, percent: int, whole: bool = False) -> FrequentTokens:
+    """Count shingles and keep the frequent ones.
+
+    Counted are those in the early part of each set, or in ``whole`` sets.
+    """
+
+    def counted(size: int) -> int:
+        return size if whole else may_miss(size, percent) + 1 + COUNTED_EXTRA_PERCENT * size // 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            parts = [
-                tokens[: may_miss(len(tokens), percent) + 1 + COUNTED_EXTRA_PERCENT * len(tokens) // 100]
-                for tokens in shingle_sets(batch.column("text"))
-            ]
+            parts = [tokens[: counted(len(tokens))] for tokens in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({"token": pa.array(np.concatenate(parts).view(np.int64))})
 
     counts = (
@@ -178,10 +192,11 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
 
 
 def _shared_signatures(sets: DataFrame) -> DataFrame:
-    """Groups of sets that share signatures: ``cluster``, ``node``, ``n_shingles``, ``own``.
+    """Groups of sets that share signatures: ``cluster``, ``node``, ``combined``, ``n_shingles``, ``own``.
 
     Near copies share many signatures, each with the same members.  Such
-    signatures are one cluster, named by the hash of its members.
+    signatures are one cluster, named by the hash of its members.  ``combined``
+    is 1 where all of them are combinations.
     """
     rows = sets.select("node", F.explode("signatures").alias("signature"))
     useful = rows.groupBy("signature").count().where("count > 1").select("signature")
@@ -189,7 +204,11 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
     names = members.groupBy("signature").agg(
         F.bit_xor(F.xxhash64("node")).alias("cluster"), F.count("*").alias("members")
     )
-    clusters = members.join(names.where("members > 1"), "signature").select("cluster", "node").distinct()
+    clusters = (
+        members.join(names.where("members > 1"), "signature")
+        .groupBy("cluster", "node")
+        .agg(F.min(F.col("signature").bitwiseAND(1)).alias("combined"))
+    )
     sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"), F.max("own").alias("own"))
     return saved(clusters.join(sizes, "node"), "clusters")
 
@@ -219,23 +238,28 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole shingle sets of some nodes, each read from one of its documents.
+def _texts_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One document for each of some nodes, with its ``node``.
 
-    Rows that repeat a whole document give the same set again.
+    Rows that repeat a whole document all come along; their sets are the same.
     """
     keys = saved(
         sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_key").alias("doc_key")), "candidate-keys"
     )
     if keys.count() <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
+    return docs.join(keys, "doc_key")
+
+
+def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The whole shingle sets of some nodes, each read from one of its documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens = [found.tobytes() for found in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "tokens": pa.array(tokens, pa.binary())})
 
-    texts = docs.join(keys, "doc_key").select("node", "text")
+    texts = _texts_of(docs, sets, nodes).select("node", "text")
     return saved(texts.mapInArrow(run, "node bigint, tokens binary"), "candidate-sets")
 
 
@@ -289,43 +313,82 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _similar_size(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two members of a cluster can be similar, by their counts.
 
+    Sets that meet in a combination have all their rare shingles indexed.  If
+    they share one, they meet there too; if not, they share at most the
+    frequent shingles of the one that has fewer of them.
+    """
+    size_a, size_b, own_a, own_b = (F.col(f"{side}{name}") for name in ("n_shingles", "own") for side in (a, b))
+    similar_size = (size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
+    shared = F.least(size_a - own_a, size_b - own_b)
+    enough_shared = shared * 100 >= (size_a + size_b - shared) * percent
+    return similar_size & ((F.col("combined") == 0) | enough_shared)
 
-def _components(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    clusters = _shared_signatures(sets)
+
+def _centre_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of each cluster and its centre."""
     centres = clusters.groupBy("cluster").agg(F.min(F.struct("own", "node", "n_shingles")).alias("centre"))
-    first = (
+    pairs = (
         clusters.join(centres, "cluster")
-        .where((F.col("node") != F.col("centre.node")) & _similar_size("n_shingles", "centre.n_shingles", percent))
+        .where((F.col("node") != F.col("centre.node")) & _may_link("", "centre.", percent))
         .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
         .distinct()
     )
-    links = _links(docs, sets, first, percent)
-    labels = connected(links)
-    labelled = clusters.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_clusters = (
-        labelled.groupBy("cluster")
-        .agg((F.min("component") != F.max("component")).alias("open"))
-        .where("open")
-        .select("cluster")
+    return _links(docs, sets, pairs, percent)
+
+
+def _open_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of clusters that links have not joined, with their ``component``.
+
+    ``crowded`` marks clusters with many members left to compare.
+    """
+    labelled = clusters.join(connected(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    rest = saved(labelled.join(open_clusters, "cluster"), "open-clusters")
-    one = rest.select("cluster", *[F.col(name).alias(f"a_{name}") for name in ("node", "n_shingles", "component")])
-    other = rest.select("cluster", *[F.col(name).alias(f"b_{name}") for name in ("node", "n_shingles", "component")])
-    second = (
-        one.join(other, "cluster")
+    parts = labelled.groupBy("cluster", "component").agg(F.count("*").cast("double").alias("members"))
+    left = F.sum("members") - F.sum(F.col("members") ** 2) / F.sum("members")
+    found = parts.groupBy("cluster").agg(F.count("*").alias("parts"), (left > CROWDED).alias("crowded"))
+    return saved(labelled.join(found.where("parts > 1").drop("parts"), "cluster"), "open-clusters")
+
+
+def _member_links(docs: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a cluster that are in different components."""
+    one, other = (
+        members.select(
+            "cluster",
+            "combined",
+            *[F.col(name).alias(f"{side}_{name}") for name in ("node", "n_shingles", "own", "component")],
+        )
+        for side in ("a", "b")
+    )
+    pairs = (
+        one.join(other.drop("combined"), "cluster")
         .where(
             (F.col("a_node") < F.col("b_node"))
             & (F.col("a_component") != F.col("b_component"))
-            & _similar_size("a_n_shingles", "b_n_shingles", percent)
+            & _may_link("a_", "b_", percent)
         )
         .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
         .distinct()
-        .join(first, ["a", "b"], "left_anti")
     )
-    return connected(links.unionByName(_links(docs, sets, second, percent)))
+    return _links(docs, sets, pairs, percent)
+
+
+def _components(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    clusters = _shared_signatures(sets)
+    links = _centre_links(docs, sets, clusters, percent)
+    rest = _open_clusters(clusters, links)
+    links = links.unionByName(_member_links(docs, sets, rest.where("NOT crowded"), percent))
+    crowded = rest.where("crowded").select("node").distinct()
+    if not crowded.isEmpty():
+        texts = _texts_of(docs, sets, crowded).drop("node")
+        again = saved(_indexed_sets(texts, _frequent_tokens(texts, percent, whole=True), percent), "shingle-sets")
+        clusters = _shared_signatures(again)
+        links = links.unionByName(_centre_links(docs, again, clusters, percent))
+        links = links.unionByName(_member_links(docs, again, _open_clusters(clusters, links), percent))
+    return connected(links)
 
 
 def near_copy_groups(

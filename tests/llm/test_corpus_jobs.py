@@ -82,6 +82,27 @@ def test_near_copies(spark, folder):
     assert by_id(near_copies.near_copy_report(spark, folder)) == expected.near_copies(TEXTS)
 
 
+def test_near_copies_around_a_shared_passage(spark, monkeypatch):
+    """Short invented texts quote one passage at varying length; others are edits of one text."""
+    monkeypatch.setattr(near_copies, "CROWDED", 2)
+    rng = random.Random(5)
+
+    def prose(size):
+        return [f"w{rng.randrange(5000)}" for _ in range(size)]
+
+    passage, base = prose(60), prose(150)
+    texts = [" ".join(prose(own) + passage + prose(own // 3)) for own in range(0, 60) for _ in range(2)]
+    for edits in range(1, 8):
+        for _ in range(12):
+            copy = list(base)
+            for at in rng.sample(range(150), edits):
+                copy[at] = rng.choice(["other", "changed", *prose(3)])
+            texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert by_id(found) == expected.near_copies(rows)
+
+
 def test_benchmark_overlap(spark, folder):
     assert by_id(decontaminate.benchmark_overlap(spark, folder)) == expected.benchmark_overlap(TEXTS, ITEMS)
 
