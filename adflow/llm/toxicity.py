@@ -114,7 +114,7 @@ class Segments:
     """Sums of rows that belong to the same index; every index occurs."""
 
     def __init__(self, index: np.ndarray):
-        self.order = np.argsort(index, kind="stable")
+        self.order = np.argsort(index, kind="stable").astype(np.int32)
         self.sizes = np.bincount(index)
         self.begins = np.cumsum(self.sizes) - self.sizes
 
@@ -158,16 +158,17 @@ class TrainingBatch:
         passages = cut_passages(pa.array(texts, pa.string()))
         places: dict[bytes, int] = {}
         bounds = zip(passages.starts.tolist(), passages.ends.tolist())
-        word = np.array([places.setdefault(passages.data[a:b].tobytes(), len(places)) for a, b in bounds])
+        word = np.array([places.setdefault(passages.data[a:b].tobytes(), len(places)) for a, b in bounds], np.int32)
         data = np.frombuffer(b"\0" + b"\0".join(places) + b"\0", np.uint8)
         grams = list(gram_buckets(data))
         at = np.concatenate([at for at, _ in grams])
         # An n-gram starts at its word's first border or later.
-        owner = np.cumsum(data == 0)[at] - 1
-        self.used, self.bucket = np.unique(np.concatenate([b for _, b in grams]), return_inverse=True)
+        owner = np.cumsum(data == 0, dtype=np.int32)[at] - 1
+        self.used, bucket = np.unique(np.concatenate([b for _, b in grams]), return_inverse=True)
+        self.bucket = bucket.astype(np.int32)
         self.owner, self.word = owner, word
         stops = np.append(passages.passage[1:], len(word))
-        self.passage = np.repeat(np.arange(len(stops)), stops - passages.passage)
+        self.passage = np.repeat(np.arange(len(stops), dtype=np.int32), stops - passages.passage)
         self.grams_of_word, self.grams_of_bucket = Segments(owner), Segments(self.bucket)
         self.uses_of_word, self.words_of_passage = Segments(word), Segments(self.passage)
         grams_each = self.words_of_passage.sums(self.grams_of_word.sizes[word].astype(np.float32))
@@ -239,6 +240,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PE
 
     At most ``max_per_class`` documents of each class are used, chosen by a
     hash of their id.  Rows without an id, text or label teach nothing.
+    Training is one task, so its memory is a worker's and not the driver's, and
+    it is repeated if the executor is lost.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic")
     order = F.xxhash64(F.lit(SEED), "doc_id")
@@ -246,9 +249,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PE
         known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(max_per_class) for label in (0, 1)
     ]
     sample = docs.select("doc_id", "text").where("text IS NOT NULL")
-    rows = sample.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas()
-    rows = rows.sort_values(["doc_id", "text"])
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = sample.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        model = train([text for _, text, _ in known], np.array([label for _, _, label in known]))
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # The documents are read by all tasks; only the chosen ones move to the one that trains.
+    trained = rows.select("doc_id", "text", "toxic").repartition(1).mapInArrow(run, "weights binary, bias double").first()
+    if trained is None:  # no rows, no task
+        return train([], np.array([]))
+    return ToxicityModel(np.frombuffer(trained["weights"], np.float64), trained["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
