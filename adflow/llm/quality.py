@@ -24,14 +24,16 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WORDS = 3
-# Bits for a window's place in its text: 16 million words.
-PLACE_BITS = 24
+# Bits for a window's place in its text; no array is longer.
+PLACE_BITS = 31
 
 BUCKETS = 1 << 16
 # Added to each bucket's count, so that rare n-grams stay near a ratio of one.
 PRIOR = 5.0
 # Documents whose mean log ratio is below this are rejected.
 MIN_LOG_RATIO = -0.07
+# Trusted wording is learned from at most this many documents, so their ids fit a broadcast.
+MAX_TRUSTED = 100_000
 
 
 def let(value: Column, use) -> Column:
@@ -119,15 +121,15 @@ def _grams(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """``bucket`` and ``ratio``: log share among trusted texts over log share in the corpus.
 
-    ``trusted`` holds the ids of trusted documents.  Without any, all ratios
-    are zero.
+    ``trusted`` holds the ids of trusted documents.  Of more than
+    ``max_trusted``, those whose ids hash lowest are used.  Without any, all
+    ratios are zero.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left"
-    )
+    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     rows = _grams(marked.select("trusted", words_of(F.col("text")).alias("words")), "trusted")
     counts = (
         rows.select("trusted", F.explode(F.array("one", "two")).alias("bucket"))

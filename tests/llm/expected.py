@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from math import log
+
+import xxhash
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -36,6 +39,21 @@ def quality(text: str | None) -> tuple:
     return counts + (len(found) < 50 or 100 * len(inside) > 50 * len(found),)
 
 
+def log_ratio(texts: list[tuple], trusted: set) -> dict:
+    """Mean log ratio of each document's hashed words and pairs, trusted texts over all."""
+
+    def buckets(text):
+        ones = [xxhash.xxh64(word.encode(), 42).intdigest() for word in words(text)]
+        twos = [xxhash.xxh64(word.encode(), before).intdigest() for before, word in zip(ones, words(text)[1:])]
+        return [hash_ % 65536 for hash_ in ones + twos]
+
+    corpus = Counter(b for _, text in texts for b in buckets(text))
+    good = Counter(b for i, text in texts if i in trusted for b in buckets(text))
+    prior, whole = 5.0 * 65536, sum(corpus.values())
+    ratios = {b: log((good[b] / (n / whole) + prior) / (sum(good.values()) + prior)) for b, n in corpus.items()}
+    return {i: sum(ratios[b] for b in buckets(text)) / max(len(buckets(text)), 1) for i, text in texts}
+
+
 def personal_data(text: str | None) -> tuple:
     text = text or ""
     found = []

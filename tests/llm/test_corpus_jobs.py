@@ -60,6 +60,13 @@ def test_quality_counts(spark, folder):
     assert by_id(quality.quality_report(spark, folder), *columns) == {i: expected.quality(t) for i, t in TEXTS}
 
 
+def test_quality_wording(spark, folder):
+    report = by_id(quality.quality_report(spark, folder), "base_failed", "kept", "log_ratio")
+    ratios = expected.log_ratio(TEXTS, set(range(7, 40)) | {6})
+    assert {i: round(row[2], 6) for i, row in report.items()} == {i: round(ratio, 6) for i, ratio in ratios.items()}
+    assert all(kept == (not failed and ratio >= quality.MIN_LOG_RATIO) for failed, kept, ratio in report.values())
+
+
 def test_personal_data(spark, folder):
     report = pii.personal_data_report(spark, folder)
     columns = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256"]
