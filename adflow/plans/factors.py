@@ -87,15 +87,6 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def save_model(model: ALSModel, path: str) -> str:
-    model.write().overwrite().save(path)
-    return path
-
-
-def load_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
-
-
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, item_column: str) -> DataFrame:
     """Add ``score``, the factor dot product, to (user_id, item) pairs with factors on both sides."""
     uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))

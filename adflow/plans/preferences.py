@@ -21,10 +21,17 @@ from adflow.sources.csv import BEHAVIOR_LOG_SCHEMA
 BEHAVIOR_COLUMNS = ("user_id", "btag", "cate_id", "brand_id")
 
 
-def behavior_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log read with its fixed five-column schema; the scan reads only the counted columns."""
+def behavior_actions(spark: SparkSession, data_dir: str, until: int | None = None) -> DataFrame:
+    """The log, or its rows up to and including the second ``until``.
+
+    It is read with its fixed five-column schema; the scan reads only the
+    counted columns.
+    """
     path = tables.table_path(data_dir, tables.BEHAVIOR_LOG)
-    return spark.read.schema(BEHAVIOR_LOG_SCHEMA).parquet(path).select(*BEHAVIOR_COLUMNS)
+    log = spark.read.schema(BEHAVIOR_LOG_SCHEMA).parquet(path)
+    if until is not None:
+        log = log.where(F.col("time_stamp") <= F.lit(int(until)))
+    return log.select(*BEHAVIOR_COLUMNS)
 
 
 def ratings_from_counts(counts: DataFrame, item_column: str) -> DataFrame:

@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -63,16 +62,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def model_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a fitted model was saved below ``path``; storage errors are raised."""
-    try:
-        return not spark.read.text(f"{path}/metadata").isEmpty()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
 def dataset_tag(data_dir: str) -> str:
     """A stable folder name for artefacts derived from one data folder."""
     import hashlib

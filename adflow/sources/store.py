@@ -11,6 +11,7 @@ it.  Writers are assumed to be one at a time per store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,27 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(_version_folders(spark, root))
 
 
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest committed version, or None when there is none."""
+    versions = _version_folders(spark, root)
+    return versions[max(versions)] if versions else None
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None when the store is empty."""
-    versions = _version_folders(spark, root)
-    return spark.read.parquet(versions[max(versions)]) if versions else None
+    folder = current_folder(spark, root)
+    return spark.read.parquet(folder) if folder else None
+
+
+def commit_folder(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder below ``root``, then list it as the next version."""
+    version = max(committed_versions(spark, root), default=0) + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+    target = f"{root.rstrip('/')}/{folder}"
+    write(target)
+    marker = spark.createDataFrame([(version, folder)], "version bigint, folder string")
+    marker.coalesce(1).write.mode("append").parquet(_commits(root))
+    return target
 
 
 def commit(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
@@ -48,10 +66,10 @@ def commit(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     Reading the written files back cuts the lineage, so later steps do not
     recompute the merge and an executor loss costs at most a reread.
     """
-    version = max(committed_versions(spark, root), default=0) + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-    target = f"{root.rstrip('/')}/{folder}"
-    df.write.mode("errorifexists").parquet(target)
-    marker = spark.createDataFrame([(version, folder)], "version bigint, folder string")
-    marker.coalesce(1).write.mode("append").parquet(_commits(root))
-    return spark.read.parquet(target)
+    return spark.read.parquet(commit_folder(spark, root, df.write.mode("errorifexists").parquet))
+
+
+def read_or_build(spark: SparkSession, root: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The committed table below ``root``; without one, build and commit it first."""
+    current = read_current(spark, root)
+    return commit(spark, root, build()) if current is None else current

@@ -95,10 +95,13 @@ def test_recall_laws(spark, sf001):
 
 
 def test_walk_budget_one_and_single_ad_items():
-    assert list(recall.walk_user(5, [(1, 10, 3), (2, 11, 4)], budget=1, seed=0))[0][:2] == (1, 10)
-    assert len(list(recall.walk_user(5, [(1, 10, 3), (2, 11, 4)], budget=1, seed=0))) == 1
-    steps = [(r, 100 + r, 1) for r in range(1, 11)]
-    assert [(r, i, p) for r, i, p in recall.walk_user(9, steps, budget=500, seed=0)] == [(r, 100 + r, 0) for r in range(1, 11)]
+    for walks in (recall.md5_walks, recall.hashed_walks):
+        users, items = np.array([5]), np.array([10, 11])
+        steps, _ = walks(users, np.array([0, 2]), items, np.array([3, 4]), 1, 0)
+        assert steps.tolist() == [0]
+        ten = np.arange(100, 110)
+        steps, positions = walks(np.array([9]), np.array([0, 10]), ten, np.ones(10, np.int64), 500, 0)
+        assert steps.tolist() == list(range(10)) and set(positions.tolist()) == {0}
 
 
 @pytest.mark.parametrize("k", [5, 50, 500])
