@@ -25,9 +25,12 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
 
 
 # Item factors are broadcast to the scoring tasks only up to this many bytes
-# (items x rank x value size); beyond it the catalogue is scored in slices of
-# this size.  Factors are broadcast in their own precision (float32 for ALS).
+# (items x rank x value size); a larger catalogue is divided into slices of
+# this size that meet the users on the executors.  Factors are kept in their
+# own precision (float32 for ALS).
 MAX_BROADCAST_FACTOR_BYTES = 32 * 1024 * 1024
+# Users that meet one slice in one task.
+SLICE_USERS = 100_000
 # Users scored together in one matrix product, bounding task memory to about
 # this many scores.
 SCORE_BLOCK_VALUES = 4_000_000
@@ -96,9 +99,10 @@ def top_k_by_dot(
     doubles of one length).  Users stay distributed: every task multiplies a
     block of its users with the item matrix in NumPy and keeps k items per
     user, so the user-by-item product is never materialised as rows.  The item
-    matrix is broadcast after checking its size; a catalogue above the limit is
-    scored slice by slice, each slice broadcast alone, and the per-slice top-k
-    lists are merged by a window rank.  Returns (user_col, rank, item_col, score).
+    matrix is broadcast after checking its size.  A catalogue above the limit
+    is divided by a hash of the id, as are the users; each block of users meets
+    each slice of items in a task of its own, and the lists of the slices are
+    merged by a window rank.  Returns (user_col, rank, item_col, score).
     """
     spark = user_factors.sparkSession
     schema = T.StructType(
@@ -125,44 +129,62 @@ def top_k_by_dot(
         scored = _score_slice(users, items, k, schema, user_col, item_col)
         items.unpersist()
         return scored
-    n_slices = -(-n_items // slice_items)
-    edges = sorted(set(items.approxQuantile("id", [i / n_slices for i in range(1, n_slices)], 0.0)))
-    parts, lower = [], None
-    for upper in [*edges, None]:
-        cond = F.lit(True)
-        if lower is not None:
-            cond = cond & (F.col("id") > F.lit(int(lower)))
-        if upper is not None:
-            cond = cond & (F.col("id") <= F.lit(int(upper)))
-        parts.append(_score_slice(users, items.where(cond), k, schema, user_col, item_col))
-        lower = upper
     items.unpersist()
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return top_k_per_group(merged.drop("rank"), user_col, [F.col("score").desc(), F.col(item_col).asc()], k)
+    scored = _score_slices(users, items, k, -(-n_items // slice_items), schema, user_col, item_col)
+    return top_k_per_group(scored.drop("rank"), user_col, [F.col("score").desc(), F.col(item_col).asc()], k)
+
+
+def _scored_blocks(users: pd.DataFrame, item_ids: np.ndarray, matrix: np.ndarray, k: int, user_col: str, item_col: str):
+    """Top-k lists of users (columns id and features) among some items, a bounded block at a time."""
+    block_rows = max(1, SCORE_BLOCK_VALUES // max(len(item_ids), 1))
+    for start in range(0, len(users), block_rows):
+        part = users.iloc[start : start + block_rows]
+        uids = part["id"].to_numpy(dtype=np.int64)
+        umat = np.array([np.asarray(v, dtype=np.float64) for v in part["features"]]).reshape(len(uids), -1)
+        uidx, ranks, iidx, scores = _top_k_block(uids, umat, item_ids, matrix, k)
+        yield pd.DataFrame({user_col: uids[uidx], "rank": ranks, item_col: item_ids[iidx], "score": scores})
 
 
 def _score_slice(users: DataFrame, items: DataFrame, k: int, schema: T.StructType, user_col: str, item_col: str) -> DataFrame:
+    """Score all items from one broadcast matrix."""
     spark = users.sparkSession
     ship_package(spark)
     item_ids, item_matrix = _factor_frame(items, _element_dtype(items))
     shared = spark.sparkContext.broadcast((item_ids, item_matrix))
-    block_rows = max(1, SCORE_BLOCK_VALUES // max(len(item_ids), 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_sorted, stored = shared.value
         matrix = stored.astype(np.float64)
         for batch in batches:
-            if batch.empty:
-                continue
-            for start in range(0, len(batch), block_rows):
-                part = batch.iloc[start : start + block_rows]
-                uids = part["id"].to_numpy(dtype=np.int64)
-                umat = np.array([np.asarray(v, dtype=np.float64) for v in part["features"]]).reshape(len(uids), -1)
-                uidx, ranks, iidx, scores = _top_k_block(uids, umat, ids_sorted, matrix, k)
-                yield pd.DataFrame(
-                    {user_col: uids[uidx], "rank": ranks, item_col: ids_sorted[iidx], "score": scores}
-                )
+            if not batch.empty:
+                yield from _scored_blocks(batch, ids_sorted, matrix, k, user_col, item_col)
 
     return users.mapInPandas(score, schema)
+
+
+def _score_slices(
+    users: DataFrame, items: DataFrame, k: int, slices: int, schema: T.StructType, user_col: str, item_col: str
+) -> DataFrame:
+    """Top-k lists of every user within every slice of the items."""
+    ship_package(users.sparkSession)
+    blocks = max(1, -(-users.count() // SLICE_USERS))
+
+    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        """Rows with a part of their own side by hash, once for each part of the other side."""
+        return side.select(
+            "id",
+            "features",
+            F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
+        )
+
+    def score(user_part: pd.DataFrame, item_part: pd.DataFrame) -> pd.DataFrame:
+        if user_part.empty or item_part.empty:
+            return pd.DataFrame({user_col: [], "rank": [], item_col: [], "score": []})
+        item_part = item_part.sort_values("id")
+        matrix = np.array([np.asarray(v, dtype=np.float64) for v in item_part["features"]])
+        return pd.concat(_scored_blocks(user_part, item_part["id"].to_numpy(np.int64), matrix, k, user_col, item_col))
+
+    left = dealt(users, "block", blocks, "slice", slices).groupBy("block", "slice")
+    right = dealt(items, "slice", slices, "block", blocks).groupBy("block", "slice")
+    return left.cogroup(right).applyInPandas(score, schema)

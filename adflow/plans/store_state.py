@@ -9,7 +9,7 @@ records.  Keys compare as exact text, as the store compares them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,17 +21,28 @@ from adflow.sources import tables
 AD_FEATURE_SCHEMA = T.StructType([T.StructField("price", T.DoubleType())])
 USER_FEATURE_SCHEMA = T.StructType([T.StructField(name, T.IntegerType()) for name in USER_FEATURE_FIELDS])
 # Typed columns of a parsed feature record: the ad price, then the user attributes.
-PARSED_COLUMNS = (
-    "price",
-    "cms_segid",
-    "cms_group_id",
-    "final_gender_code",
-    "age_level",
-    "shopping_level",
-    "occupation",
-    "pvalue_level",
-    "new_user_class_level",
-)
+PARSED_COLUMNS = ("price", *USER_FEATURE_FIELDS)
+# Standard JSON only, however long its texts and numbers and however deep its members.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; false for a null.
+
+    The parser stops at the end of the first value it finds, so the text is
+    read as a member of an object that ends with the text's own hash.  Only if
+    the text ends where its object does is the hash found there.
+    """
+    mark = F.xxhash64(text)
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(framed, "value struct<_: string>, end bigint", STRICT_JSON)
+    return F.coalesce(parsed["value"].isNotNull() & (parsed["end"] == mark), F.lit(False))
 
 
 def current_values(entries: DataFrame, stores=HASH_STORES) -> DataFrame:
@@ -75,16 +86,9 @@ def parse_features(current: DataFrame) -> DataFrame:
     null.
     """
     rows = current.where(F.col("store_name").isin(STORE_AD_FEATURES, STORE_USER_FEATURES))
-    # The lenient JSON functions read only the first value of a text and accept single
-    # quotes; the payload must also be strict JSON and the only element of an array around it.
-    payload = F.col("payload")
-    is_object = (
-        F.json_object_keys(payload).isNotNull()
-        & F.try_parse_json(payload).isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
-    )
-    ad = F.from_json(F.col("payload"), AD_FEATURE_SCHEMA)
-    user = F.from_json(F.col("payload"), USER_FEATURE_SCHEMA)
+    is_object = is_json_object(F.col("payload"))
+    ad = F.from_json(F.col("payload"), AD_FEATURE_SCHEMA, STRICT_JSON)
+    user = F.from_json(F.col("payload"), USER_FEATURE_SCHEMA, STRICT_JSON)
     is_ad = F.col("store_name") == F.lit(STORE_AD_FEATURES)
     is_user = F.col("store_name") == F.lit(STORE_USER_FEATURES)
     fields = [F.when(is_object & is_ad, ad["price"]).alias("price")]
@@ -94,7 +98,7 @@ def parse_features(current: DataFrame) -> DataFrame:
         "store_name",
         "entry_key",
         to_bigint(F.col("entry_key")).alias("id"),
-        F.coalesce(is_object, F.lit(False)).alias("valid"),
+        is_object.alias("valid"),
         *fields,
     )
 

@@ -1,17 +1,16 @@
 """Running per-user action counts over a behaviour-log stream.
 
-The stream is aggregated by (item_kind, user_id, item_id) with Spark's
-state store, so counts survive restarts through the checkpoint and no row is
-dropped for lateness (there is no watermark: counts never finalise).  Each
-micro-batch writes the rows it changed to ``<output>/batch_id=N``, replacing
-that folder if the batch is replayed, so the change log stays exact.  The
-current counts are the newest row of every key across the change log.
-
-Every ``compact_every`` batches the current counts are also committed as a
-compacted table (``<output>/_compacted``, a versioned table that records the
-last batch it covers).  Readers take the newest compacted table plus only the
-later batches, which partition pruning on ``batch_id`` selects, so reading
-stays proportional to the recent changes rather than the whole log.
+Every micro-batch counts its own rows by (item_kind, user_id, item_id) and
+writes these partial counts to ``<output>/batch_id=N``, replacing that folder
+if the batch is replayed.  The current counts are the sums over all batches.
+No state is kept between batches, so memory does not grow with the number of
+keys, no row comes too late, and a stop at any point loses nothing.
+
+Every ``compact_every`` batches the sums are also committed as a compacted
+table (``<output>/_compacted``, a versioned table that records the last batch
+it covers).  Readers take the newest compacted table plus only the later
+batches, which partition pruning on ``batch_id`` selects, so reading stays
+proportional to the number of keys and the recent changes.
 """
 
 from __future__ import annotations
@@ -42,14 +41,15 @@ def start_action_counts(
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the counting query; returns the running query."""
-    counts = action_counts_by_kind(log_stream.select("user_id", "btag", *ITEM_COLUMNS.values()), ITEM_COLUMNS)
+    rows = log_stream.select("user_id", "btag", *ITEM_COLUMNS.values())
 
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = action_counts_by_kind(batch, ITEM_COLUMNS)
+        counts.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(changed.sparkSession, output_dir, batch_id)
+            compact(batch.sparkSession, output_dir, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(write_counts).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
@@ -59,16 +59,15 @@ def _compacted_root(output_dir: str) -> str:
 
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current counts: the newest compacted table updated by every later change."""
+    """The current counts: the newest compacted table plus the counts of every later batch."""
     compacted = store.read_current(spark, _compacted_root(output_dir))
-    changes = spark.read.parquet(output_dir)
+    parts = spark.read.parquet(output_dir)
     if compacted is not None:
         upto = compacted.agg(F.max("upto_batch")).first()[0]
-        changes = changes.where(F.col("batch_id") > F.lit(int(upto))).unionByName(
-            compacted.select(*KEYS, *ACTIONS, F.col("upto_batch").alias("batch_id"))
-        )
-    latest = changes.groupBy(*KEYS).agg(F.max_by(F.struct(*ACTIONS), F.col("batch_id")).alias("_c"))
-    return latest.select(*KEYS, *[F.col(f"_c.{a}").cast("bigint").alias(a) for a in ACTIONS])
+        if upto is not None:
+            parts = parts.where(F.col("batch_id") > F.lit(int(upto)))
+        parts = parts.select(*KEYS, *ACTIONS).unionByName(compacted.select(*KEYS, *ACTIONS))
+    return parts.groupBy(*KEYS).agg(*[F.sum(action).cast("bigint").alias(action) for action in ACTIONS])
 
 
 def compact(spark: SparkSession, output_dir: str, upto_batch: int) -> DataFrame:

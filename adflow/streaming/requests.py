@@ -10,8 +10,6 @@ restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,9 +34,10 @@ def start_recommendations(
     """Start answering a request stream; returns the running query.
 
     The snapshot is written once below the output folder and read back, so
-    every micro-batch reads the same files.
+    every micro-batch reads the same files.  A restart with an unchanged store
+    uses the files of the earlier start.
     """
-    snapshot = snapshot.materialize(f"{output_dir.rstrip('/')}/_snapshot/{uuid.uuid4().hex[:12]}")
+    snapshot = snapshot.materialize(f"{output_dir.rstrip('/')}/_snapshot")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         recommend(batch, snapshot, model).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")

@@ -72,6 +72,9 @@ def test_stream_answers_equal_batch_across_restart(spark, sf001, scratch_dir):
     cols = list(requests.ANSWER_COLUMNS)
     assert _rows(got, cols) == _rows(want, cols)
     assert got.count() == want.count()
+    # The store did not change, so the three starts share one written snapshot.
+    (version,) = os.listdir(os.path.join(output, "_snapshot"))
+    assert len([name for name in os.listdir(os.path.join(output, "_snapshot", version)) if name.startswith("v")]) == 1
 
 
 def test_compacted_counts_equal_batch(spark, sf001, scratch_dir):
