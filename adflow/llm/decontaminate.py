@@ -12,7 +12,6 @@ bounded size; documents are scanned once per slice, and the hits add up.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adflow.llm.corpus import pack, read_table, saved, unpack
-from adflow.llm.words import ALPHANUMERIC, Words, find_words, text_slices, utf8_buffers
+from adflow.llm.words import ALPHANUMERIC, Words, find_words, ramp, text_slices, utf8_buffers
 
 WINDOW_WORDS = 13
 # A document is contaminated from this share of benchmark words on.
 CONTAMINATED_SHARE = 1 / 20
-# Benchmark text sent to the tasks at once.
-SLICE_CHARS = 16_000_000
+# Benchmark text sent to the tasks at once; its windows take about six times as many bytes.
+SLICE_CHARS = 8_000_000
 _FILTER_BITS = 20
 
 
@@ -36,33 +35,41 @@ def _sequence(words: Words, begin: int, size: int) -> bytes:
     return b" ".join([data[low:high].tobytes().lower() for low, high in spans])
 
 
-@dataclass
 class ItemWindows:
-    """All windows of a slice of benchmark items, ready for look-up."""
-
-    items: dict[bytes, set[str]] = field(default_factory=dict)  # words of a window -> its items
-    hashes: dict[int, np.ndarray] = field(default_factory=dict)  # words per window -> sorted hashes
-
-    @staticmethod
-    def of(items: list[tuple[str, str]], window: int) -> ItemWindows:
-        words = find_words(*utf8_buffers(pa.array([text for _, text in items], pa.string())), ALPHANUMERIC)
-        found = ItemWindows()
-        hashes: dict[int, list[np.ndarray]] = {}
-        for index, (item_id, _) in enumerate(items):
-            low, high = int(words.first[index]), int(words.first[index + 1])
-            size = min(window, high - low)
-            if size == 0:
-                continue
-            begins = np.arange(low, high - size + 1)
-            hashes.setdefault(size, []).append(words.sequence_hashes(begins, begins + size))
-            for begin in begins.tolist():
-                found.items.setdefault(_sequence(words, begin, size), set()).add(item_id)
-        found.hashes = {size: np.unique(np.concatenate(parts)) for size, parts in hashes.items()}
-        return found
+    """All windows of a slice of benchmark items, ready for look-up.
+
+    Kept are the items' texts, the bounds of their words and, for each size of
+    window, the sorted hashes with the first word of each.
+    """
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.ids = [item_id for item_id, _ in items]
+        self.words = find_words(*utf8_buffers(pa.array([text for _, text in items], pa.string())), ALPHANUMERIC)
+        sizes = np.minimum(self.words.counts(), window)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            chosen = np.flatnonzero(sizes == size)
+            counts = self.words.counts()[chosen] - size + 1
+            begins = np.repeat(self.words.first[chosen], counts) + ramp(counts)
+            hashes = self.words.sequence_hashes(begins, begins + size)
+            order = np.argsort(hashes, kind="stable")
+            self.windows[size] = hashes[order], begins[order].astype(np.int32)
+        self._known: dict[tuple[int, bytes], set[str]] = {}
+
+    def _items_of(self, sequence: bytes, size: int, hash_: np.uint64) -> set[str]:
+        """The items that hold these very words; remembered, since hits repeat."""
+        key = (size, sequence)
+        if key not in self._known:
+            hashes, begins = self.windows[size]
+            low, high = np.searchsorted(hashes, hash_, "left"), np.searchsorted(hashes, hash_, "right")
+            same = [begin for begin in begins[low:high].tolist() if _sequence(self.words, begin, size) == sequence]
+            owners = np.searchsorted(self.words.first, same, "right") - 1
+            self._known[key] = {self.ids[owner] for owner in owners.tolist()}
+        return self._known[key]
 
     def lookup(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """First word, size and items of every window of the texts that an item has too."""
-        for size, known in self.hashes.items():
+        for size, (known, _) in self.windows.items():
             begins, hashes = words.windows(size)
             if len(begins) == 0:
                 continue
@@ -70,8 +77,9 @@ class ItemWindows:
             maybe[known >> np.uint64(64 - _FILTER_BITS)] = True
             picked = np.flatnonzero(maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
             places = np.minimum(np.searchsorted(known, hashes[picked]), len(known) - 1)
-            for begin in begins[picked[known[places] == hashes[picked]]].tolist():
-                items = self.items.get(_sequence(words, begin, size))
+            picked = picked[known[places] == hashes[picked]]
+            for begin, hash_ in zip(begins[picked].tolist(), hashes[picked]):
+                items = self._items_of(_sequence(words, begin, size), size, hash_)
                 if items:
                     yield begin, size, items
 
@@ -132,9 +140,9 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, item_col: str,
     for items in _benchmark_slices(benchmark, item_col, item_text_col):
         if scans:
             docs = saved(docs, "benchmark-hits")
-        docs = _scan(docs, ItemWindows.of(items, window))
+        docs = _scan(docs, ItemWindows(items, window))
         scans += 1
-    return docs if scans else _scan(docs, ItemWindows())
+    return docs if scans else _scan(docs, ItemWindows([], window))
 
 
 def benchmark_hits(

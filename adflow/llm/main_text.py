@@ -12,9 +12,9 @@ sentence inside a menu does not.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,27 +58,66 @@ PARENT_TIE = 0.8
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def element_evidence(tag: str, attributes: dict[str, str | None]) -> float | None:
-    """What an element says about its text, or None if it says nothing."""
+class Evidence(NamedTuple):
+    """What an element says about the text in it, until an inner one differs."""
+
+    value: float
+    # What its tag says alone, or None; used when the element's name is not believed.
+    by_tag: float | None
+    outer: int  # the evidence around it
+
+
+def element_evidence(tag: str, attributes: dict[str, str | None]) -> tuple[float | None, float | None]:
+    """What an element and its tag alone say about its text; None where they say nothing.
+
+    Names of both kinds, such as an article of the class "post comments-open",
+    cancel out.
+    """
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}"
     parts = {part.lower() for part in _NAME_PARTS.findall(names)}
-    if "hidden" in attributes or parts & BOILERPLATE_NAMES and tag not in ("html", "body"):
-        return BOILERPLATE_NAME
-    if tag in CONTENT_TAGS or tag in BOILERPLATE_TAGS:
-        return CONTENT_TAGS.get(tag, BOILERPLATE_TAGS.get(tag))
-    return CONTENT_NAME if parts & CONTENT_NAMES else None
+    by_tag = CONTENT_TAGS.get(tag, BOILERPLATE_TAGS.get(tag))
+    against, in_favour = bool(parts & BOILERPLATE_NAMES) and tag not in ("html", "body"), bool(parts & CONTENT_NAMES)
+    if "hidden" in attributes:
+        return BOILERPLATE_NAME, BOILERPLATE_NAME
+    if against and not in_favour:
+        return BOILERPLATE_NAME, by_tag
+    if by_tag is None and in_favour and not against:
+        return CONTENT_NAME, None
+    return by_tag, by_tag
+
+
+def believed(found: list[Evidence], chars: list[int]) -> list[float]:
+    """The value of each piece of evidence, given how much text depends on it.
+
+    A name like "share" around most of a page, with no sign of content
+    elsewhere, belongs to a wrapper of the article and is not believed.
+    """
+    inside = list(chars)
+    content = [count if evidence.value > 0 else 0 for evidence, count in zip(found, chars)]
+    for at in range(len(found) - 1, 0, -1):
+        inside[found[at].outer] += inside[at]
+        content[found[at].outer] += content[at]
+    values = [found[0].value]
+    for at, evidence in enumerate(found[1:], 1):
+        wraps_page = 2 * inside[at] > inside[0] and content[at] == content[0]
+        if evidence.value < 0 and evidence.value != evidence.by_tag and wraps_page:
+            values.append(values[evidence.outer] if evidence.by_tag is None else evidence.by_tag)
+        else:
+            values.append(evidence.value)
+    return values
 
 
 class PageBlocks(HTMLParser):
-    """Cut a page into blocks of text: text, link characters, evidence, parent."""
+    """Cut a page into blocks of text: text, link characters, number of the evidence, parent."""
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, int]] = []
-        self._open: list[tuple[str, float, int]] = []
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.evidence = [Evidence(0.0, None, 0)]
+        self._open: list[tuple[str, int, int]] = []
         self._parts: list[str] = []
         self._linked = self._elements = self._silent = self._links = 0
-        self._parent, self._evidence = 0, 0.0
+        self._parent = self._source = 0
         self.feed(page)
         self.close()
         self._end_block()
@@ -86,7 +125,7 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.blocks.append((text, self._linked, self._evidence, self._parent))
+            self.blocks.append((text, self._linked, self._source, self._parent))
         self._parts, self._linked = [], 0
 
     def _count(self, tag: str, change: int) -> None:
@@ -118,11 +157,13 @@ class PageBlocks(HTMLParser):
                 self._close_last({tag}, {"ul", "ol", "dl", "table"})
         if tag in VOID:
             return
-        evidence = element_evidence(tag, dict(attrs))
-        if evidence is None:
-            evidence = self._open[-1][1] if self._open else 0.0
+        source = self._open[-1][1] if self._open else 0
+        value, by_tag = element_evidence(tag, dict(attrs))
+        if value is not None:
+            self.evidence.append(Evidence(value, by_tag, source))
+            source = len(self.evidence) - 1
         self._elements += 1
-        self._open.append((tag, evidence, self._elements))
+        self._open.append((tag, source, self._elements))
         self._count(tag, 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,7 +178,7 @@ class PageBlocks(HTMLParser):
             return
         if not self._parts:
             # The innermost block element is the parent, whatever is bold or linked.
-            self._evidence = self._open[-1][1] if self._open else 0.0
+            self._source = self._open[-1][1] if self._open else 0
             inner = next((place for place in range(len(self._open) - 1, -1, -1) if self._open[place][0] in BLOCKS), 0)
             self._parent = self._open[inner - 1][2] if inner else 0
         self._parts.append(data)
@@ -150,51 +191,34 @@ def content_side(evidence: list[float], ties: list[float]) -> list[bool]:
 
     ``evidence`` above zero is capacity from the source, the content side;
     below zero, capacity to the sink.  ``ties[i]`` joins blocks i and i + 1.
+    In a chain every cut is a sequence of labels, so the smallest is found in
+    one pass that keeps the best cut for each label of the latest block.
     """
-    supply = [max(value, 0.0) for value in evidence]
-    demand = [max(-value, 0.0) for value in evidence]
-    right, left = list(ties), list(ties)  # what still fits from i to i + 1, and back
-    while True:
-        # Breadth first from every block that the source can still reach.
-        came: list[int | None] = [None] * len(evidence)
-        queue = deque(at for at, value in enumerate(supply) if value > 1e-9)
-        for at in queue:
-            came[at] = at
-        end = None
-        while queue and end is None:
-            at = queue.popleft()
-            if demand[at] > 1e-9:
-                end = at
-                break
-            if at + 1 < len(evidence) and came[at + 1] is None and right[at] > 1e-9:
-                came[at + 1] = at
-                queue.append(at + 1)
-            if at and came[at - 1] is None and left[at - 1] > 1e-9:
-                came[at - 1] = at
-                queue.append(at - 1)
-        if end is None:
-            return [place is not None for place in came]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(demand[end], supply[path[-1]])
-        steps = list(zip(path[1:], path))
-        for one, other in steps:
-            flow = min(flow, right[one] if other > one else left[other])
-        for one, other in steps:
-            low, sign = min(one, other), 1 if other > one else -1
-            right[low] -= sign * flow
-            left[low] += sign * flow
-        demand[end] -= flow
-        supply[path[-1]] -= flow
+    if not evidence:
+        return []
+    content, other = max(-evidence[0], 0.0), max(evidence[0], 0.0)
+    changes = []
+    for value, tie in zip(evidence[1:], ties):
+        # Whether the block before has the other label, if this one is content, and if it is not.
+        changes.append((other + tie <= content, content + tie < other))
+        content, other = min(content, other + tie) + max(-value, 0.0), min(other, content + tie) + max(value, 0.0)
+    labels = [content < other]
+    for from_content, from_other in reversed(changes):
+        labels.append(labels[-1] != (from_content if labels[-1] else from_other))
+    return labels[::-1]
 
 
 def extract_text(page: str) -> str:
     """The main text of one page; blocks are joined by a space."""
-    blocks = PageBlocks(page).blocks
+    parsed = PageBlocks(page)
+    blocks = parsed.blocks
+    chars = [0] * len(parsed.evidence)
+    for text, _, source, _ in blocks:
+        chars[source] += len(text)
+    around = believed(parsed.evidence, chars)
     evidence = [
-        around + NO_EVIDENCE + min(len(text) / CHARS_FOR_ONE, MOST_FOR_LENGTH) + LINK_SHARE * min(linked / len(text), 1.0)
-        for text, linked, around, _ in blocks
+        around[source] + NO_EVIDENCE + min(len(text) / CHARS_FOR_ONE, MOST_FOR_LENGTH) + LINK_SHARE * min(linked / len(text), 1.0)
+        for text, linked, source, _ in blocks
     ]
     ties = [PARENT_TIE if one[3] == other[3] else TIE for one, other in zip(blocks, blocks[1:])]
     return " ".join(block[0] for block, content in zip(blocks, content_side(evidence, ties)) if content)

@@ -146,9 +146,16 @@ def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     for kind in BASE_KINDS:
         found += [_scored(text, start, end, kind) for start, end in _FINDERS[kind](text)]
     for kind in KINDS[len(BASE_KINDS) :]:
+        # Spans already found, by start; ``reach`` is the furthest end among those before a place.
+        found.sort()
+        place, reach, free = 0, 0, []
         for start, end in _FINDERS[kind](text):
-            if all(end <= span.start or span.end <= start for span in found):
-                found.append(_scored(text, start, end, kind))
+            while place < len(found) and found[place].start < end:
+                reach = max(reach, found[place].end)
+                place += 1
+            if reach <= start:
+                free.append(_scored(text, start, end, kind))
+        found += free
     found = [span for span in found if span.score >= min_score]
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 

@@ -35,7 +35,8 @@ from adflow.llm.words import PLAIN, Words, find_words, text_slices, utf8_buffers
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 12
 # Low bits of an ordering value that hold a position; the leftmost wins ties.
-_PLACE_BITS = 26
+# A text column holds at most 2 GB, so no batch has more words.
+_PLACE_BITS = 31
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:

@@ -9,6 +9,11 @@ A word hash is a polynomial over the word's bytes; a window hash is a
 polynomial over consecutive word hashes.  Both are taken from running sums,
 which makes the hash of every window cost the same whatever its length.  All
 hashes are 64-bit; equal sequences always hash equally, on every machine.
+
+Such polynomials are safe for short sequences only: two orders of the same
+letters can cancel out once they are about a thousand letters long.  Long words
+are therefore hashed by xxHash, and windows should stay below a few hundred
+words.
 """
 
 from __future__ import annotations
@@ -20,7 +25,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
+# Words of more bytes than this are hashed one by one.
+LONG_WORD = 128
 # Bytes hashed at a time; bounds the working memory, not the text length.
 PIECE_BYTES = 1 << 19
 # Text bytes handed on at a time; one longer text makes a slice of its own.
@@ -73,6 +81,7 @@ class WordClass:
 
     is_word: np.ndarray
     value: np.ndarray
+    folded: np.ndarray
 
     @staticmethod
     def of(word_bytes: bytes, lower: bool) -> WordClass:
@@ -81,7 +90,7 @@ class WordClass:
         folded = np.arange(256, dtype=np.uint64)
         if lower:
             folded[65:91] += 32
-        return WordClass(is_word, mix(folded + np.uint64(1)))
+        return WordClass(is_word, mix(folded + np.uint64(1)), folded.astype(np.uint8))
 
 
 _NON_SPACE = bytes(b for b in range(256) if b not in ASCII_SPACE)
@@ -159,6 +168,8 @@ def find_words(offsets: np.ndarray, data: np.ndarray, kind: WordClass = PLAIN) -
         values = kind.value[data[low : int(ends[upto - 1])]]
         hashes[done:upto] = range_hashes(values, starts[done:upto] - low, ends[done:upto] - low, BYTE_STEP)
         done = upto
+    for word in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(kind.folded[data[starts[word] : ends[word]]].tobytes())
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 

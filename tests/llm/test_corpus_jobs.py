@@ -1,5 +1,6 @@
 """Every corpus job against its plain version, on small tables with odd rows."""
 
+import itertools
 import os
 import random
 
@@ -74,7 +75,9 @@ def test_personal_data(spark, folder):
         TEXTS[-3][0]: (0, 0, 0, 0, expected.sha(""))
     }
     last = by_id(report, "spans")[TEXTS[-1][0]][0].split(",")
-    assert [span.split(":")[0] for span in last] == ["iban", "local_phone", "local_phone"][: len(last)]
+    text = TEXTS[-1][1]
+    iban, phone, again = text.index("DE89"), text.index("555"), text.rindex("555")
+    assert last == [f"iban:{iban}:{iban + 27}", f"local_phone:{phone}:{phone + 12}", f"local_phone:{again}:{again + 12}"]
 
 
 def test_common_lines(spark, folder):
@@ -180,6 +183,58 @@ def test_main_text():
     assert main_text.extract_text("") == "" and main_text.extract_text("<p><b") == ""
 
 
+def test_main_text_believes_names_only_beside_content():
+    # Pages made up for the test.
+    text = "Sentences with enough words to be the content of a page, one after another. " * 3
+    body = f"<p>{text}</p><p>Short.</p><p>{text}</p>"
+    wanted = " ".join([text.strip(), "Short.", text.strip()])
+    for page in (
+        f"<nav>Home</nav><article class='post comments-open'>{body}</article>",
+        f"<div class='share-wrap'>{body}</div><footer>Imprint</footer>",
+        f"<div class='share-wrap'><article>{body}</article></div>",
+        f"<article>{body}</article><div id='comments'><p>{text * 9}</p></div>",
+    ):
+        assert main_text.extract_text(page) == wanted
+
+
+def test_labels_are_a_minimum_cut():
+    rng = random.Random(3)
+
+    def cost(labels, evidence, ties):
+        against = sum(max(-value if label else value, 0.0) for label, value in zip(labels, evidence))
+        return against + sum(tie for tie, one, other in zip(ties, labels, labels[1:]) if one != other)
+
+    for _ in range(200):
+        size = rng.randint(1, 8)
+        evidence = [rng.uniform(-2, 2) for _ in range(size)]
+        ties = [rng.uniform(0, 1) for _ in range(size - 1)]
+        best = min(cost(labels, evidence, ties) for labels in itertools.product([True, False], repeat=size))
+        assert abs(cost(main_text.content_side(evidence, ties), evidence, ties) - best) < 1e-9
+    assert main_text.content_side([2.0, -0.5, 2.0], [0.4, 0.4]) == [True, True, True]
+    assert main_text.content_side([-2.0, 0.5, -2.0], [0.4, 0.4]) == [False, False, False]
+
+
+def test_long_words_of_the_same_letters_stay_apart(spark):
+    """Two orders of the same letters, made up so that the polynomial of their letters is the same."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rng = random.Random(8)
+    around = [[f"w{rng.randrange(9)}{at}" for at in range(40)] for _ in range(2)]
+    rows = [(1, word), (2, other), (3, " ".join(around[0] + [word] + around[1])), (4, " ".join(around[0][:30] + [other] + around[1][:30]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert by_id(near_copies.near_copy_groups(table)) == expected.near_copies(rows)
+    removed = spans.drop_repeated_passages(table, window=2 + 20)
+    assert "".join(row["text"] for row in removed.where("doc_id < 3").collect()) == word + other
+
+
+def test_many_phone_numbers_cost_in_proportion():
+    # Phone numbers made up for the test.
+    text = " ".join(f"phone 555-{at % 900 + 100}-{at % 10000:04d}" for at in range(30000))
+    assert len(pii.find_spans(text)) == 30000
+
+
 def test_filters_keep_columns_and_accept_empty_tables(spark, docs):
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     model = toxicity.train([], [])
