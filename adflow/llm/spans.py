@@ -133,6 +133,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
         .where("times > 1")
         .drop("times")
     )
+    # Joined from a table of their own, so that Spark can split the pieces of a very frequent anchor.
+    anchors = saved(anchors, "repeated-anchors")
     repeated = saved(pieces.join(anchors, "anchor"), "repeated-pieces")
     straight = repeated.where("straight").select(
         "doc_key", F.struct(F.col("first").alias("begin"), (F.col("last") + window).alias("end")).alias("span")

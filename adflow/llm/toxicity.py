@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adflow.llm.corpus import pack, read_table, unpack
 from adflow.llm.words import ALPHANUMERIC, BYTE_STEP, mix, ramp, range_hashes, text_slices, utf8_buffers
@@ -270,12 +269,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            scores = pa.array(shared.value.scores(batch.column("text")), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.column("text")) for part in parts)]))
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+    return docs.withColumn("toxicity", score("text"))
 
 
 def drop_toxic(
