@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from adflow.llm.corpus import pack, read_table, saved, unpack
-from adflow.llm.words import PLAIN, Words, find_words, text_slices, utf8_buffers
+from adflow.llm.words import PLAIN, Words, find_words, ramp, text_slices, utf8_buffers
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 12
@@ -106,16 +106,21 @@ def _piece_windows(examples: DataFrame, window: int) -> DataFrame:
         for batch in text_slices(batches):
             batch = batch.filter(pc.is_valid(batch.column("pieces")))
             words = find_words(*utf8_buffers(batch.column("text")), PLAIN)
-            out: dict[str, list] = {"anchor": [], "path": [], "times": [], "step": [], "window": []}
-            for row, pieces in enumerate(batch.column("pieces").to_pylist()):
-                for piece in pieces:
-                    begins = int(words.first[row]) + np.arange(piece["first"], piece["last"] + 1)
-                    out["window"] += words.sequence_hashes(begins, begins + window).view(np.int64).tolist()
-                    out["step"] += range(len(begins))
-                    for name in ("anchor", "path", "times"):
-                        out[name] += [piece[name]] * len(begins)
-            types = {"step": pa.int32()}
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k, pa.int64())) for k, v in out.items()})
+            pieces = batch.column("pieces")
+            rows = words.first[pc.list_parent_indices(pieces).to_numpy()]
+            anchors, paths, times, first, last = (column.to_numpy() for column in pieces.flatten().flatten())
+            counts = last - first + 1
+            steps = ramp(counts)
+            begins = np.repeat(rows + first, counts) + steps
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "anchor": np.repeat(anchors, counts),
+                    "path": np.repeat(paths, counts),
+                    "times": np.repeat(times, counts),
+                    "step": steps.astype(np.int32),
+                    "window": words.sequence_hashes(begins, begins + window).view(np.int64),
+                }
+            )
 
     return examples.mapInArrow(run, "anchor bigint, path bigint, times bigint, step int, window bigint")
 
@@ -153,7 +158,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     steps = (
         windows.join(shared, ["anchor", "window"]).groupBy("anchor", "path").agg(F.collect_set("step").alias("steps"))
     )
-    partial = branching.join(steps, ["anchor", "path"]).select(
+    partial = branching.join(saved(steps, "branch-steps"), ["anchor", "path"]).select(
         "doc_key",
         F.explode(
             F.transform(
