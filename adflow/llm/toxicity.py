@@ -38,6 +38,8 @@ PASSAGE_WORDS = 16
 # A passage with fewer n-grams is averaged as if it had this many.
 LEAST_GRAMS = 80
 BATCH_TEXTS = 50
+# Bytes of text scored at a time; n-grams take over a hundred times as much memory.
+SCORED_BYTES = 1 << 18
 EPOCHS = 10
 MIN_STEPS = 100
 LEARNING_RATE = 0.1
@@ -271,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), limit=SCORED_BYTES)
         return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.column("text")) for part in parts)]))
 
     return docs.withColumn("toxicity", score("text"))

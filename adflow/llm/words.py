@@ -173,7 +173,9 @@ def find_words(offsets: np.ndarray, data: np.ndarray, kind: WordClass = PLAIN) -
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Re-slice Arrow batches so that each slice holds a bounded amount of text."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
@@ -181,6 +183,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         done = 0
         while done < batch.num_rows:
             base = int(total[done - 1]) if done else 0
-            upto = max(done + 1, int(np.searchsorted(total, base + SLICE_BYTES, "right")))
+            upto = max(done + 1, int(np.searchsorted(total, base + limit, "right")))
             yield batch.slice(done, upto - done)
             done = upto
