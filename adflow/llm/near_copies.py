@@ -36,7 +36,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,7 +168,7 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
                 indexed.append(found)
                 bits = np.zeros(BITMAP_BITS, bool)
                 bits[tokens & np.uint64(BITMAP_BITS - 1)] = True
-                bitmaps.append(np.packbits(bits).tobytes())
+                bitmaps.append(np.packbits(bits).view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(found) for found in indexed])]).astype(np.int32)
             flat = pa.array(np.concatenate(indexed).astype(np.uint64).view(np.int64))
             yield pa.RecordBatch.from_pydict(
@@ -179,13 +178,13 @@ def _indexed_sets(docs: DataFrame, frequent: FrequentTokens, percent: int) -> Da
                     "node": pa.array(np.array(nodes, np.uint64).view(np.int64)),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "own": pa.array(own, pa.int32()),
-                    "bitmap": pa.array(bitmaps, pa.binary()),
+                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
                     "signatures": pa.ListArray.from_arrays(pa.array(bounds), flat),
                 }
             )
 
     schema = (
-        f"doc_id {id_type}, doc_key bigint, node bigint, n_shingles bigint, own int, bitmap binary,"
+        f"doc_id {id_type}, doc_key bigint, node bigint, n_shingles bigint, own int, bitmap array<bigint>,"
         " signatures array<bigint>"
     )
     return docs.select("doc_id", "doc_key", "text").mapInArrow(run, schema)
@@ -213,29 +212,27 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
     return saved(clusters.join(sizes, "node"), "clusters")
 
 
+def _bitmaps_agree(percent: int) -> Column:
+    """Whether the bitmaps of two sets, ``a_`` and ``b_``, differ in no more bits than similar sets can."""
+    words = [F.bit_count(F.col("a_bitmap")[at].bitwiseXOR(F.col("b_bitmap")[at])) for at in range(BITMAP_BITS // 64)]
+    # Of sets with a similarity of t, at most (1 - t) / (1 + t) of all shingles are unshared.
+    total = F.col("a_n_shingles") + F.col("b_n_shingles")
+    return sum(words[1:], words[0]) * (100 + percent) <= total * (100 - percent)
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("node").agg(F.min(F.struct("n_shingles", "bitmap")).alias("of")).select("node", "of.*")
+
+
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose bitmaps differ in more bits than similar sets can."""
-    bitmaps = sets.groupBy("node").agg(F.min(F.struct("n_shingles", "bitmap")).alias("of"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                for name in ("a_bitmap", "b_bitmap")
-            )
-            differ = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
-            total = pc.add(batch.column("a_size"), batch.column("b_size")).to_numpy()
-            # Of sets with a similarity of t, at most (1 - t) / (1 + t) of all shingles are unshared.
-            yield batch.select(["a", "b"]).filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
-
-    def side(name: str) -> DataFrame:
-        return bitmaps.select(
-            F.col("node").alias(name), F.col("of.n_shingles").alias(f"{name}_size"), F.col("of.bitmap").alias(f"{name}_bitmap")
+    one, other = (
+        _bitmaps(sets).select(
+            F.col("node").alias(side), *[F.col(name).alias(f"{side}_{name}") for name in ("n_shingles", "bitmap")]
         )
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+        for side in ("a", "b")
+    )
+    return pairs.join(one, "a").join(other, "b").where(_bitmaps_agree(percent)).select("a", "b")
 
 
 def _texts_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -265,7 +262,7 @@ def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar."""
-    pairs = saved(_plausible(pairs, sets, percent), "plausible-pairs")
+    pairs = saved(pairs, "plausible-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     tokens = _sets_of(docs, sets, nodes)
     left = tokens.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
@@ -336,7 +333,7 @@ def _centre_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent
         .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
         .distinct()
     )
-    return _links(docs, sets, pairs, percent)
+    return _links(docs, sets, _plausible(pairs, sets, percent), percent)
 
 
 def _open_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
@@ -354,12 +351,17 @@ def _open_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _member_links(docs: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links between members of a cluster that are in different components."""
+    """Links between members of a cluster that are in different components.
+
+    The bitmaps are part of the join's condition, so that only pairs that could
+    be similar leave it.
+    """
+    members = members.join(_bitmaps(sets).select("node", "bitmap"), "node")
     one, other = (
         members.select(
             "cluster",
             "combined",
-            *[F.col(name).alias(f"{side}_{name}") for name in ("node", "n_shingles", "own", "component")],
+            *[F.col(name).alias(f"{side}_{name}") for name in ("node", "n_shingles", "own", "component", "bitmap")],
         )
         for side in ("a", "b")
     )
@@ -369,6 +371,7 @@ def _member_links(docs: DataFrame, sets: DataFrame, members: DataFrame, percent:
             (F.col("a_node") < F.col("b_node"))
             & (F.col("a_component") != F.col("b_component"))
             & _may_link("a_", "b_", percent)
+            & _bitmaps_agree(percent)
         )
         .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
         .distinct()
