@@ -39,6 +39,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_sorted(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write a table to a new folder, with rows divided into buckets by ``key`` and sorted in them.
+
+    Joins on the key then read the table in place instead of shuffling it.
+    There are as many buckets as shuffle partitions, so rows grouped by the
+    key already lie as the table needs them.
+    """
+    spark = df.sparkSession
+    table = "`" + path.rsplit("/", 1)[1].replace("-", "_") + "`"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table, format="parquet")
+    rows = spark.table(table)
+    # Only the name goes: the files are outside the warehouse and stay.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def pack(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Reduce documents to ``doc_id``, ``text`` and one struct ``rest``.
 

@@ -2,10 +2,15 @@
 
 A corpus arrives in batches.  Each batch leaves a sorted run: one row per line
 key with the number of documents that hold it and the largest of their ids.
-When a level has collected enough runs they are merged into one run of the
-next level, so a line key is rewritten only a few times however many batches
-come.  A document's lines are then joined with the runs, and lines that are
-common elsewhere are dropped.
+Before a batch is stored it is anti-joined with the runs, and keys about which
+they already say enough are left out: a line known to be common is not stored
+again for documents that would lose it anyway.  When a level has collected
+enough runs they are merged into one run of the next level, so a line key is
+rewritten only a few times however many batches come.  A document's lines are
+then joined with the runs, and lines that are common elsewhere are dropped.
+
+Runs are tables divided into buckets by key and sorted within them, so joining
+a batch with a run is a merge that moves no row of the run.
 
 A line's key is the line without white space at both ends and with A-Z
 lower-cased.  Short lines are never dropped.
@@ -14,6 +19,7 @@ lower-cased.  Short lines are never dropped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -21,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from adflow.llm.corpus import pack, read_table, saved, unpack
+from adflow.llm.corpus import pack, read_table, saved, saved_sorted, unpack
 from adflow.llm.words import text_slices
+from adflow.session import fresh_path
 
 MIN_LINE_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -38,39 +45,61 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(key)
 
 
+class Run(NamedTuple):
+    """One sorted run: its folder, and its rows read as a table of buckets."""
+
+    path: str
+    rows: DataFrame
+
+
 class LineRuns:
-    """Document counts of line keys, kept as sorted runs on several levels."""
+    """Document counts of line keys, kept as sorted runs on several levels.
 
-    def __init__(self, runs_per_level: int = RUNS_PER_LEVEL):
+    A key's counts over all runs reach ``min_documents`` exactly if that many
+    documents hold it, in whatever order batches come; counts beyond that may
+    be too low.
+    """
+
+    def __init__(self, min_documents: int = MIN_DOCUMENTS, runs_per_level: int = RUNS_PER_LEVEL):
+        self.min_documents = min_documents
         self.runs_per_level = runs_per_level
-        self.levels: list[list[DataFrame]] = [[]]
+        self.levels: list[list[Run]] = [[]]
+
+    def runs(self) -> list[Run]:
+        """All runs, those of the highest level first."""
+        return [run for level in reversed(self.levels) for run in level]
 
     def add(self, keys: DataFrame) -> None:
         """Add one batch: rows of ``doc_id`` and ``key``, distinct per document."""
         counts = keys.groupBy("key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"))
+        for run in self.runs():
+            known = run.rows.where(F.col("docs") >= self.min_documents).select("key", F.col("last").alias("known_last"))
+            # A later document takes over as the keeper, so its row is needed.
+            settled = (counts["key"] == known["key"]) & (counts["last"] <= known["known_last"])
+            counts = counts.join(known, settled, "left_anti")
         self._store(0, counts)
 
     def _store(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(saved(run.sortWithinPartitions("key"), f"line-run-{level}"))
+        path = fresh_path(run.sparkSession, f"line-run-{level}")
+        self.levels[level].append(Run(path, saved_sorted(run, path, "key")))
         if len(self.levels[level]) >= self.runs_per_level:
             full, self.levels[level] = self.levels[level], []
             self._store(level + 1, merge_runs(full))
 
-    def common(self, min_documents: int) -> DataFrame | None:
-        """Keys held by enough documents over all runs, with the largest id."""
-        runs = [run for level in self.levels for run in level]
-        return merge_runs(runs).where(F.col("docs") >= min_documents) if runs else None
+    def common(self) -> DataFrame | None:
+        """Keys that enough documents hold, with the largest of their ids."""
+        runs = self.runs()
+        return merge_runs(runs).where(F.col("docs") >= self.min_documents) if runs else None
 
 
-def merge_runs(runs: list[DataFrame]) -> DataFrame:
-    """One run with the counts of several."""
+def merge_runs(runs: list[Run]) -> DataFrame:
+    """The counts of several runs in one, from a single scan of their folders."""
+    first = runs[0].rows
     if len(runs) == 1:
-        return runs[0]
-    every = runs[0]
-    for run in runs[1:]:
-        every = every.unionByName(run)
+        return first
+    every = first.sparkSession.read.schema(first.schema).parquet(*[run.path for run in runs])
     return every.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
 
@@ -127,10 +156,10 @@ def _without_common_lines(docs: DataFrame, min_documents: int, min_chars: int, b
         document_lines(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")),
         "document-lines",
     )
-    runs = LineRuns()
+    runs = LineRuns(min_documents)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
-    common = runs.common(min_documents)
+    common = runs.common()
     dropped = (
         lines.join(common, "key")
         .where(F.col("doc_id") < F.col("last"))

@@ -84,6 +84,23 @@ def test_common_lines(spark, folder):
     assert by_id(lines.common_line_report(spark, folder)) == expected.common_lines(TEXTS)
 
 
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_line_runs_count_exactly_in_any_order_of_batches(spark, newest_first):
+    rng = random.Random(1)
+    rows = [(doc, bytes([key])) for doc in range(400) for key in {int(rng.paretovariate(0.6)) % 200 for _ in range(6)}]
+    keys = spark.createDataFrame(rows, "doc_id bigint, key binary")
+    runs = lines.LineRuns(min_documents=3, runs_per_level=3)
+    for start in sorted(range(0, 400, 80), reverse=newest_first):
+        runs.add(keys.where(F.col("doc_id").between(start, start + 79)))
+    holders = {key: [doc for doc, other in rows if other == key] for _, key in rows}
+    wanted = {key: max(found) for key, found in holders.items() if len(found) >= 3}
+    assert {bytes(row["key"]): row["last"] for row in runs.common().collect()} == wanted
+    # Later batches leave out what the runs already settle.
+    latest = {bytes(row["key"]) for row in runs.runs()[-1].rows.collect()}
+    settled = {key for key, found in holders.items() if sum(doc >= 240 for doc in found) >= 9}
+    assert settled and (not settled & latest if newest_first else settled & latest)
+
+
 def test_repeated_passages(spark, folder):
     assert by_id(spans.repeated_passage_report(spark, folder)) == expected.repeated_passages(TEXTS)
 
