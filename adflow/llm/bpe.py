@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,16 @@ from adflow.llm.corpus import read_table
 from adflow.llm.words import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers of late Unicode versions, as hexadecimal code points.  The
+# regex library knows them; tiktoken splits texts as if they were symbols.
+LATE_CHARACTERS = """
+    0558 058b-058c 088f 0c5c 0cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf
+    10940-10959 10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11df1 16ea0-16eb8 16ebb-16ed3 16ff2-16ff3 187f8-187ff
+    18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81
+    1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f
+    2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f
+    11de0-11de9 1246f 12475-1247f 12550-12686 16ff4-16ff6
+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces a task remembers before it starts afresh, and the longest kept.
 KNOWN_PIECES = 300_000
@@ -44,6 +55,12 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
 
 
+def late_characters() -> str:
+    """The late letters and numbers as the inside of a character class."""
+    ranges = [[chr(int(code, 16)) for code in codes.split("-")] for codes in LATE_CHARACTERS.split()]
+    return "".join("-".join(ends) for ends in ranges)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: base64 token, space, id per line."""
     with open(path, "rb") as lines:
@@ -74,17 +91,30 @@ class ByteBpe:
         self._tokenizer = Tokenizer(model)
         self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._split = regex.compile(SPLIT_PATTERN)
+        # The same pattern with late characters taken out of its classes; slower, so only for texts that hold one.
+        late = late_characters()
+        self._late = re.compile(f"[{late}]")
+        self._split_late = regex.compile(
+            SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]+", rf"(?:[^\s\p{{L}}\p{{N}}]|[{late}])+")
+            .replace(r" ?\p{L}+", rf" ?(?:(?![{late}])\p{{L}})+")
+            .replace(r" ?\p{N}+", rf" ?(?:(?![{late}])\p{{N}})+")
+        )
         self._known: dict[str, bytes] = {}
         self.token_bytes = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.token_bytes[rank] = token
         self.token_lengths = np.array([len(token) for token in self.token_bytes], np.int64)
 
+    def pieces(self, text: str) -> list[str]:
+        """A text cut by the split pattern."""
+        late = not text.isascii() and self._late.search(text)
+        return (self._split_late if late else self._split).findall(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._known) > KNOWN_PIECES:
             self._known.clear()
-        pieces = [self._split.findall(text) for text in texts]
+        pieces = [self.pieces(text) for text in texts]
         known = self._known
         new = list({piece for found in pieces for piece in found if piece not in known})
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)

@@ -151,6 +151,10 @@ def test_tokens_equal_tiktoken():
     other = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
     texts = ["".join(rng.choice(part) for _ in range(30)) for part in ("ab", "a ", "=-", " \n\t", "é日1", "'sl") for _ in range(50)]
+    # The first and last code point of each late range, their neighbours, and letters and digits around them.
+    edges = [int(code, 16) + step for code in bpe.LATE_CHARACTERS.replace("-", " ").split() for step in (-1, 0, 1)]
+    texts += ["".join(f"a{chr(code)}b {chr(code)}1{chr(code)}=" for code in edges)]
+    texts += ["".join(rng.choice([chr(rng.choice(edges)), *"a1 =é"]) for _ in range(60)) for _ in range(200)]
     got = [memoryview(ids).cast("I").tolist() for ids in bpe.ByteBpe(ranks).encode(texts)]
     assert got == [other.encode_ordinary(text) for text in texts]
 
