@@ -95,11 +95,15 @@ class LineRuns:
 
 
 def merge_runs(runs: list[Run]) -> DataFrame:
-    """The counts of several runs in one, from a single scan of their folders."""
+    """The counts of several runs in one, from a single scan of their folders.
+
+    The folders are read as plain files, not as buckets: adaptive execution can
+    then split a key that most lines share when they are joined with the result.
+    """
     first = runs[0].rows
-    if len(runs) == 1:
-        return first
     every = first.sparkSession.read.schema(first.schema).parquet(*[run.path for run in runs])
+    if len(runs) == 1:
+        return every
     return every.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
 
