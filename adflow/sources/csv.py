@@ -7,6 +7,10 @@ the read.  An empty quoted text cell stays an empty string, while an empty
 unquoted cell is null: the readers mark nulls with a sentinel that never
 appears in the files, so that only truly empty fields are null.  A quote inside
 a quoted cell is written twice, and a backslash is an ordinary character.
+
+A quoted cell may hold line breaks only if a reader is called with
+``multi_line``.  Spark then reads each file in one task, so this is off by
+default; large files with such cells should come in many parts.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ USER_PROFILE_SCHEMA = (
 )
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str, null_value: str = NULL_SENTINEL) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str, null_value: str = NULL_SENTINEL, multi_line: bool = False
+) -> DataFrame:
     """Headered CSV bound by position to ``schema``; unparsable cells become null."""
     return (
         spark.read.schema(schema)
@@ -33,6 +39,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, null_value: str
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", null_value)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -40,14 +47,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, null_value: str
     )
 
 
-def scan_behavior_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_behavior_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The behaviour log file: empty cells are null, an empty quoted tag stays ''."""
-    return read_typed_csv(spark, path, BEHAVIOR_LOG_SCHEMA)
+    return read_typed_csv(spark, path, BEHAVIOR_LOG_SCHEMA, multi_line=multi_line)
 
 
-def scan_raw_sample(spark: SparkSession, path: str) -> DataFrame:
+def scan_raw_sample(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The impression file, slot text unchanged in case and white space."""
-    return read_typed_csv(spark, path, RAW_SAMPLE_SCHEMA)
+    return read_typed_csv(spark, path, RAW_SAMPLE_SCHEMA, multi_line=multi_line)
 
 
 def scan_ad_feature(spark: SparkSession, path: str, fill_missing_ids: bool = False) -> DataFrame:
@@ -75,12 +82,13 @@ def scan_user_profile(spark: SparkSession, path: str) -> DataFrame:
     return read_typed_csv(spark, path, USER_PROFILE_SCHEMA)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headered CSV with header names as column names and every value as text."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("nullValue", NULL_SENTINEL)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
