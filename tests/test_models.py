@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
@@ -109,3 +110,35 @@ def test_recommended_users_are_those_the_stores_hold(spark, sf001, scratch_dir):
         model = als_jobs.saved_or_trained_model(spark, sf001, column)
         assert counts[name] == len(held | {str(r.id) for r in model.userFactors.collect()})
     assert os.path.isdir(f"{scratch_dir}/recall_cate")
+
+
+def test_brand_model_covers_the_log(spark, sf001):
+    log = tables.behavior_log(spark, sf001).where("user_id IS NOT NULL AND brand_id IS NOT NULL")
+    rows = als_jobs.train_brand_als(spark, sf001).collect()
+    found = {(r.side, r.id) for r in rows}
+    users = {("user", r.user_id) for r in log.select("user_id").distinct().collect()}
+    items = {("item", r.brand_id) for r in log.select("brand_id").distinct().collect()}
+    assert len(found) == len(rows) and found == users | items
+    assert {len(r.features) for r in rows} == {10}
+
+
+def test_published_brands_are_the_best_scored(spark, sf001):
+    model = als_jobs.saved_or_trained_model(spark, sf001, "brand_id")
+    items = {r.id: np.array(r.features, np.float64) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features, np.float64) for r in model.userFactors.collect()}
+    lists = {r.user_id: r for r in als_jobs.publish_brand_top3(spark, sf001).collect()}
+    assert set(lists) == set(users)
+    for user, row in lists.items():
+        scores = {item: float(vector @ users[user]) for item, vector in items.items()}
+        best = sorted(scores.values(), reverse=True)[:3]
+        assert len(set(row["items"])) == 3 and np.allclose([scores[item] for item in row["items"]], best, atol=1e-4)
+        assert row.payload == str(list(row["items"]))
+
+
+def test_brand_recall_adds_to_the_stored_sets(spark, sf001, scratch_dir):
+    recalled = als_jobs.recall_and_store(spark, sf001, "brand_id", "brand_rank", store_dir=scratch_dir).collect()
+    new = {(r.user_id, r.adgroup_id) for r in recalled}
+    before = {(r.user_id, r.adgroup_id) for r in als_jobs.store_state.candidate_sets_current(spark, sf001).collect()}
+    after = store.read_current(spark, f"{scratch_dir}/recall_ads").select("user_id", "adgroup_id").collect()
+    assert len(new) == len(recalled) and {r.brand_rank for r in recalled} <= set(range(1, 11))
+    assert sorted(map(tuple, after)) == sorted(new | before)
