@@ -162,3 +162,23 @@ def test_top_k_with_float_factors_in_slices(spark, monkeypatch):
     for u, uf in users.items():
         scored = sorted(items, key=lambda i: (-float(np.dot(uf.astype(np.float64), items[i].astype(np.float64))), i))
         assert [i for _, i in sorted(got[u])] == scored[:4]
+
+
+def test_top_k_leaves_items_that_cannot_reach_a_list(monkeypatch):
+    rng = np.random.default_rng(3)
+    # made-up factors for the test; few items have long vectors, as in fitted models
+    users, items = rng.normal(size=(400, 10)), rng.normal(size=(20_000, 10)) / np.arange(1, 20_001)[:, None] ** 0.5
+    scored = []
+    exact = topk._scores
+    monkeypatch.setattr(topk, "_scores", lambda left, right: scored.append(len(left)) or exact(left, right))
+    user, _, item, _ = topk._top_k_block(np.arange(400), users, np.arange(20_000), items, 10)
+    assert sum(scored) < 400 * 200
+    want = np.argsort(-(users @ items.T), axis=1, kind="stable")[:, :10]
+    assert np.array_equal(item.reshape(400, 10), want) and np.array_equal(user, np.repeat(np.arange(400), 10))
+
+
+def test_many_items_with_equal_factors_go_by_id(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.5]), (2, [-1.0, 0.0])], "id bigint, features array<double>")
+    items = spark.range(5000).select("id", F.array(F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0), F.lit(0.25)).alias("features"))
+    rows = topk.top_k_by_dot(users, items, 3).orderBy("user_id", "rank").collect()
+    assert [r.item_id for r in rows] == [0, 2, 4, 1, 3, 5]
