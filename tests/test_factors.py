@@ -182,3 +182,10 @@ def test_many_items_with_equal_factors_go_by_id(spark):
     items = spark.range(5000).select("id", F.array(F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0), F.lit(0.25)).alias("features"))
     rows = topk.top_k_by_dot(users, items, 3).orderBy("user_id", "rank").collect()
     assert [r.item_id for r in rows] == [0, 2, 4, 1, 3, 5]
+
+
+def test_more_ratings_hardly_spread_the_items():
+    users, items = factors.als_blocks(90_000_000)
+    # Each further item block gets its own copy of the users' factors in every iteration.
+    assert factors.als_blocks(1000) == (8, 8) and items == 8 and users > 8
+    assert factors.als_blocks(540_000_000)[1] <= 16
