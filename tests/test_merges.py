@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from adflow.operators.merge import insert_if_absent, set_replace, set_union, upsert
 
 
@@ -38,3 +40,18 @@ def test_versioned_store_commits_and_reads_latest(spark, scratch_dir):
     store.commit(spark, root, _kv(spark, [("1", "b"), ("2", "c")]))
     assert store.committed_versions(spark, root) == [1, 2]
     assert sorted(map(tuple, store.read_current(spark, root).collect())) == [("1", "b"), ("2", "c")]
+
+
+def test_set_union_shuffles_only_members_of_stored_owners(spark):
+    stored = spark.createDataFrame([(1, 1), (1, 2), (None, 3)], "user_id bigint, adgroup_id bigint")
+    # Made-up members: 100 for each of 1,000 users, of whom one has a stored set.
+    new = spark.range(100_000).select((F.col("id") % 1000).alias("user_id"), F.floor(F.col("id") / 1000).alias("adgroup_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = set_union(stored, new, "user_id", "adgroup_id", new_is_distinct=True)
+        plan = merged._jdf.queryExecution().optimizedPlan().toString()
+        rows = merged.where("origin = 'stored'").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join LeftSemi" in plan and "strategy=broadcast" in plan
+    assert merged.count() == 100_001 and [tuple(r) for r in rows] == [(None, 3, "stored")]
