@@ -47,6 +47,11 @@ def test_cold_start_sets_join_the_store(spark, sf001, scratch_dir):
     assert recalled and after == before | recalled
 
 
+def test_cold_start_ads_are_made_by_several_tasks(spark, sf001, scratch_dir):
+    recalled = als_jobs.recall_cold_start_ads(spark, sf001, scratch_dir)
+    assert recalled.select("user_id").distinct().count() > 1 and len(recalled.inputFiles()) > 1
+
+
 def test_interest_model_is_compared_on_the_same_rows(spark, sf001):
     import math
 
