@@ -65,3 +65,12 @@ def test_interest_model_is_compared_on_the_same_rows(spark, sf001):
     clicks = click_model.labelled_rows(spark, sf001).where("split = 'train' AND label = 1").count() / plain.train_rows
     baseline = -clicks * math.log(clicks) - (1 - clicks) * math.log(1 - clicks)
     assert max(plain.train_loss, added.train_loss) <= baseline and added.train_loss <= 1.01 * plain.train_loss
+
+
+def test_training_rows_are_dealt_out_by_number(spark):
+    from adflow.plans import click_model
+
+    # Made-up rows, read as one part.
+    rows = spark.range(0, 5000, 1, 1).select(F.col("id").alias("user_id"), F.lit(1).alias("adgroup_id"), F.lit(2).alias("time_stamp"))
+    parts = click_model.dealt_for_fit(rows, 200).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 5000 and max(r["count"] for r in parts) < 400
