@@ -81,6 +81,21 @@ def test_recall_hits_of_known_pairs(spark):
     assert (none.clicked_pairs, none.covered_pairs, none.hit_rate, none.chance_rate) == (1, 0, None, None)
 
 
+def test_recalled_ads_are_counted_in_place(spark):
+    # Made-up candidates: 100 ads for each of 50 users, of which two were clicked.
+    recalled = spark.range(5000).select(F.floor(F.col("id") / 100).alias("user_id"), (F.col("id") % 100).alias("adgroup_id"))
+    clicks = spark.createDataFrame([(3, 7), (3, 8), (4, 100), (99, 1)], "user_id bigint, adgroup_id bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = recall_quality.recalled_clicks(recalled, clicks)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        rows = {r.user_id: (r.candidates, r.ad_hits) for r in counted.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows == {user: (100, 2 if user == 3 else 0) for user in range(50)}
+
+
 def test_brand_candidates_replace_sets(spark, sf001, scratch_dir):
     merged = als_jobs.publish_brand_candidates(spark, sf001, store_dir=scratch_dir)
     stored = {(r.user_id, r.adgroup_id) for r in als_jobs.store_state.candidate_sets_current(spark, sf001).collect()}
