@@ -81,3 +81,13 @@ def test_counts_saved_as_csv_reload_to_the_same_ratings(spark, sf001, scratch_di
     reloaded = {(r.user_id, r.cate_id): r.rating for r in files.reload_action_counts(spark, paths["category"], "cate_id").collect()}
     fresh = {(r.user_id, r.cate_id): r.rating for r in preferences.category_ratings(spark, sf001).collect()}
     assert reloaded == fresh
+
+
+def test_large_logs_are_counted_in_small_parts(spark, sf001):
+    from adflow.config import ITEM_COLUMNS
+    from adflow.operators.counts import action_counts_by_kind
+
+    log = preferences.behavior_actions(spark, sf001)
+    whole, parts = action_counts_by_kind(log, ITEM_COLUMNS), action_counts_by_kind(log, ITEM_COLUMNS, 500)
+    assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().executedPlan().toString()
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty() and not parts.isEmpty()
