@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adflow.config import ACTIONS, ITEM_COLUMNS
-from adflow.operators.counts import action_counts_by_kind
+from adflow.operators.counts import ROWS_PER_COUNT_TASK, action_counts_by_kind
+from adflow.operators.dealing import deal_by_number
 from adflow.session import fresh_path
 from adflow.sources import store
 from adflow.sources.csv import BEHAVIOR_LOG_SCHEMA
@@ -67,6 +68,8 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
         if upto is not None:
             parts = parts.where(F.col("batch_id") > F.lit(int(upto)))
         parts = parts.select(*KEYS, *ACTIONS).unionByName(compacted.select(*KEYS, *ACTIONS))
+    # A batch holds a key once, so the rows of a key are few and can be summed by one task.
+    parts = deal_by_number(parts.select(*KEYS, *ACTIONS), ROWS_PER_COUNT_TASK, *KEYS)
     return parts.groupBy(*KEYS).agg(*[F.sum(action).cast("bigint").alias(action) for action in ACTIONS])
 
 

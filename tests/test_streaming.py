@@ -94,3 +94,16 @@ def test_compacted_counts_equal_batch(spark, sf001, scratch_dir):
     assert store.committed_versions(spark, os.path.join(output, "_compacted")) == [1, 2]
     cols = ["item_kind", "user_id", "item_id", "pv", "fav", "cart", "buy"]
     assert _rows(action_counts.current_counts(spark, output), cols) == _rows(preferences.all_action_counts(log), cols)
+
+
+def test_stored_counts_are_summed_after_one_shuffle(spark, scratch_dir, monkeypatch):
+    # Made-up counts of two batches with the same keys.
+    keys = [F.lit("brand").alias("item_kind"), F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id")]
+    rows = spark.range(1000).select(*keys, *[F.lit(n).cast("bigint").alias(a) for n, a in enumerate(("pv", "fav", "cart", "buy"))])
+    for batch in (0, 1):
+        rows.write.parquet(f"{scratch_dir}/batch_id={batch}")
+    monkeypatch.setattr(action_counts, "ROWS_PER_COUNT_TASK", 100)
+    current = action_counts.current_counts(spark, scratch_dir)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan
+    assert {(r.pv, r.fav, r.cart, r.buy) for r in current.collect()} == {(0, 2, 4, 6)} and current.count() == 1000
