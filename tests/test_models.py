@@ -44,6 +44,14 @@ def test_changed_table_gives_a_new_state(spark, scratch_dir):
     assert models.source_state(other) != models.source_state(other, other)
 
 
+def test_files_of_a_table_are_found_without_grouping_its_rows(spark, scratch_dir):
+    path = f"{scratch_dir}/t.parquet"
+    spark.range(0, 1000, 1, 3).write.parquet(path)
+    files = models.source_files(spark.read.parquet(path))
+    assert sorted(r.file_path.split("/")[-1] for r in files.collect()) == sorted(n for n in os.listdir(path) if n.endswith(".parquet"))
+    assert "Aggregate" not in files._jdf.queryExecution().toString()
+
+
 def copied_tables(spark, source, target, *names):
     for name in names:
         tables.read_table(spark, source, name).write.parquet(f"{target}/{name}.parquet")
