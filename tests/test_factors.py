@@ -94,6 +94,18 @@ def test_recall_laws(spark, sf001):
     assert check.where(F.col("cate_id") != F.col("ranked_cate")).count() == 0
 
 
+def test_ads_are_looked_up_by_the_walks_and_by_a_join_alike(spark, sf001, monkeypatch):
+    ads = spark.read.parquet(f"{sf001}/ad_feature.parquet").select("adgroup_id", "brand_id")
+    sizes = recall.item_ad_counts(ads, "brand_id").withColumnRenamed("item_id", "brand_id")
+    ranked = sizes.select(F.pmod("brand_id", F.lit(7)).alias("user_id"), F.col("brand_id").cast("int").alias("rank"), "brand_id", "ads")
+    looked_up = recall.recall_from_ranked(ranked, ads, "brand_id", "brand_rank", budget=30)
+    assert "Join" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(recall, "MAX_SHARED_ADS", 0)
+    joined = recall.recall_from_ranked(ranked, ads, "brand_id", "brand_rank", budget=30)
+    assert looked_up.columns == joined.columns
+    assert sorted(looked_up.collect()) == sorted(joined.collect()) != []
+
+
 def test_walk_budget_one_and_single_ad_items():
     for walks in (recall.md5_walks, recall.hashed_walks):
         users, items = np.array([5]), np.array([10, 11])
