@@ -71,3 +71,14 @@ def test_json_objects_of_any_size(spark):
     assert [row for row in judged.collect() if row["whole"] != row["got"]] == []
     stored = table.where("whole").select(F.lit("ad_features").alias("store_name"), F.lit("1").alias("entry_key"), "payload")
     assert {r.price for r in store_state.parse_features(stored).collect()} == {None, 2.0, 3.5}
+
+
+def test_only_candidates_of_asking_users_are_priced(spark, sf001, scratch_dir, monkeypatch):
+    priced = []
+    from_stores = from_logs.ServingSnapshot.from_stores
+    monkeypatch.setattr(
+        from_logs.ServingSnapshot, "from_stores", lambda features, sets: priced.append(sets) or from_stores(features, sets)
+    )
+    from_logs.recommend_ads_from_logs(spark, sf001, scratch_dir)
+    asking = {r.user_id for r in spark.read.parquet(f"{sf001}/ad_requests.parquet").collect()}
+    assert {r.user_id for r in priced[0].select("user_id").distinct().collect()} <= asking
