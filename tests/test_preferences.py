@@ -91,3 +91,13 @@ def test_large_logs_are_counted_in_small_parts(spark, sf001):
     whole, parts = action_counts_by_kind(log, ITEM_COLUMNS), action_counts_by_kind(log, ITEM_COLUMNS, 500)
     assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().executedPlan().toString()
     assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty() and not parts.isEmpty()
+
+
+def test_one_kind_is_counted_where_its_rows_were_dealt(spark, sf001):
+    from adflow.operators.counts import action_counts_by_kind
+
+    log = preferences.behavior_actions(spark, sf001)
+    kind = {"category": "cate_id"}
+    whole, parts = action_counts_by_kind(log, kind), action_counts_by_kind(log, kind, 500)
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty() and not parts.isEmpty()
