@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adflow.plans import als_jobs, campaigns, interest, oracles, validation
+from adflow.session import fresh_path
 from adflow.sources import store, tables
 from tests.oracle import assert_same
 
@@ -67,6 +68,17 @@ def test_interest_model_is_compared_on_the_same_rows(spark, sf001):
     assert max(plain.train_loss, added.train_loss) <= baseline and added.train_loss <= 1.01 * plain.train_loss
 
 
+def test_both_click_models_are_fitted_on_rows_joined_once(spark, odd, monkeypatch):
+    from adflow.plans import click_model
+
+    joined = []
+    labelled = click_model.labelled_rows
+    monkeypatch.setattr(click_model, "labelled_rows", lambda *given: joined.append(given) or labelled(*given))
+    monkeypatch.setattr(click_model, "model_root", lambda session, data_dir: fresh_path(session, "click-model"))
+    assert interest.train_interest_ctr_model(spark, odd).count() == 2
+    assert len(joined) == 1
+
+
 def test_training_rows_are_dealt_out_by_number(spark):
     from adflow.plans import click_model
 
